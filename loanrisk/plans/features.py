@@ -566,3 +566,77 @@ def write_serving_populations(frame: DataFrame, reference_path: str, current_pat
 
 
 EDUCATION_LABELS = {i + 1: level for i, level in enumerate(EDUCATION_LEVELS)}
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what some feature jobs return, over views named
+# after the tables; the tests compare the jobs with them.
+
+_EDUCATION_CASE = """CASE WHEN NAME_EDUCATION_TYPE IS NULL THEN 0
+         WHEN NAME_EDUCATION_TYPE = 'Lower secondary' THEN 1
+         WHEN NAME_EDUCATION_TYPE = 'Secondary / secondary special' THEN 2
+         WHEN NAME_EDUCATION_TYPE = 'Incomplete higher' THEN 3
+         WHEN NAME_EDUCATION_TYPE = 'Higher education' THEN 4
+         WHEN NAME_EDUCATION_TYPE = 'Academic degree' THEN 5
+         ELSE -1 END"""
+
+DEFAULT_RATE_BY_EDUCATION_SQL = f"""
+WITH apps AS (
+  SELECT SK_ID_CURR, TARGET, {_EDUCATION_CASE} AS education_code
+  FROM application_train WHERE CODE_GENDER IS DISTINCT FROM 'XNA'),
+dpd AS (
+  SELECT SK_ID_CURR,
+         AVG(CASE WHEN DAYS_ENTRY_PAYMENT IS NOT NULL
+                  THEN GREATEST(DAYS_ENTRY_PAYMENT - DAYS_INSTALMENT, 0) END) AS m
+  FROM installments_payments GROUP BY SK_ID_CURR)
+SELECT CAST(education_code AS INTEGER) AS education_code, CAST(COUNT(*) AS BIGINT) AS clients,
+       AVG(CAST(TARGET AS DOUBLE)) AS default_rate, CAST(COUNT(m) AS BIGINT) AS clients_with_instalments,
+       AVG(m) AS mean_dpd
+FROM apps LEFT JOIN dpd USING (SK_ID_CURR)
+GROUP BY education_code
+"""
+
+_LATENESS_SELECT = """
+  SELECT SK_ID_PREV, SK_ID_CURR, NUM_INSTALMENT_NUMBER, NUM_INSTALMENT_VERSION,
+         DAYS_INSTALMENT, DAYS_ENTRY_PAYMENT, AMT_INSTALMENT, AMT_PAYMENT,
+         CASE WHEN AMT_INSTALMENT <> 0 THEN AMT_PAYMENT / AMT_INSTALMENT
+              WHEN AMT_INSTALMENT = 0 AND AMT_PAYMENT > 0 THEN CAST('inf' AS DOUBLE)
+              WHEN AMT_INSTALMENT = 0 AND AMT_PAYMENT < 0 THEN CAST('-inf' AS DOUBLE) END AS PAYMENT_PERC,
+         AMT_INSTALMENT - AMT_PAYMENT AS PAYMENT_DIFF,
+         CASE WHEN DAYS_ENTRY_PAYMENT IS NOT NULL
+              THEN GREATEST(DAYS_ENTRY_PAYMENT - DAYS_INSTALMENT, 0) END AS DPD,
+         CASE WHEN DAYS_ENTRY_PAYMENT IS NOT NULL
+              THEN GREATEST(DAYS_INSTALMENT - DAYS_ENTRY_PAYMENT, 0) END AS DBD
+  FROM installments_payments"""
+
+INSTALLMENT_LATENESS_SQL = f"""
+SELECT SK_ID_PREV, SK_ID_CURR, NUM_INSTALMENT_NUMBER, PAYMENT_PERC, PAYMENT_DIFF,
+       CAST(DPD AS DOUBLE) AS DPD, CAST(DBD AS DOUBLE) AS DBD
+FROM ({_LATENESS_SELECT})
+"""
+
+
+def _fin(e: str) -> str:
+    return f"CASE WHEN isnan({e}) OR isinf({e}) THEN NULL ELSE {e} END"
+
+
+def _sql_stat(c: str, s: str) -> str:
+    return {"MIN": f"MIN({c})", "MAX": f"MAX({c})", "MEAN": f"AVG({c})",
+            "SUM": f"COALESCE(SUM({c}), 0)", "VAR": f"VAR_SAMP({c})"}[s]
+
+
+INSTALLMENTS_ROLLUP_SQL = (
+    "SELECT SK_ID_CURR, CAST(COUNT(DISTINCT NUM_INSTALMENT_VERSION) AS BIGINT) AS "
+    "INSTAL_NUM_INSTALMENT_VERSION_NUNIQUE, "
+    + ", ".join(f"{_fin(_sql_stat(c, s))} AS INSTAL_{c}_{s}"
+                for c, stats in INSTALLMENT_SPEC[1:] for s in stats)
+    + f", CAST(COUNT(*) AS BIGINT) AS INSTAL_COUNT FROM ({_LATENESS_SELECT}) GROUP BY SK_ID_CURR")
+
+BUREAU_ROLLUP_SQL = (
+    "WITH bb AS (SELECT SK_ID_BUREAU, CAST(MIN(MONTHS_BALANCE) AS DOUBLE) AS MONTHS_BALANCE_MIN, "
+    "CAST(MAX(MONTHS_BALANCE) AS DOUBLE) AS MONTHS_BALANCE_MAX, CAST(COUNT(*) AS DOUBLE) AS MONTHS_BALANCE_SIZE "
+    "FROM bureau_balance GROUP BY SK_ID_BUREAU), "
+    "b AS (SELECT * FROM bureau LEFT JOIN bb USING (SK_ID_BUREAU)) "
+    "SELECT SK_ID_CURR, "
+    + ", ".join(f"CAST({_sql_stat(c, s)} AS DOUBLE) AS BURO_{c}_{s}" for c, stats in BUREAU_SPEC for s in stats)
+    + " FROM b GROUP BY SK_ID_CURR")
