@@ -43,6 +43,9 @@ def bucketize(df: DataFrame, group_cols: Sequence[str], order_col: str,
     if n_buckets <= 1:
         return df.withColumn("_bucket", F.lit(0))
     dtype = df.schema[order_col].dataType.simpleString()
+    if dtype == "string":
+        # Spark orders strings by code point, so the first code point is a monotone bucket.
+        return df.withColumn("_bucket", F.coalesce(F.ascii(F.col(order_col)), F.lit(0)))
     probs = [i / n_buckets for i in range(1, n_buckets)]
     num = _numeric(F.col(order_col), dtype)
     edges = df.groupBy(*group_cols).agg(F.percentile_approx(num, probs, 10_000).alias("_edges"))
