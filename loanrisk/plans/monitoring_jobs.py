@@ -121,3 +121,54 @@ def run_logged_input_drift(spark: SparkSession, root: str) -> DataFrame:
         cur.select("population", *[F.col(c).cast("string" if c in fx.CATEGORICAL_SERVING else "double").alias(c)
                                    for c in fx.SERVING_FEATURES]))
     return dr.drift_report(both, fx.NUMERIC_SERVING, fx.CATEGORICAL_SERVING)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what some monitoring jobs return; the tests compare with them.
+
+_ROUTE_SQL = """CASE WHEN (CASE WHEN rtrim(path, '/') = '' THEN '/' ELSE rtrim(path, '/') END) LIKE '/lookup/%'
+              THEN '/lookup/{sk_id}'
+              ELSE (CASE WHEN rtrim(path, '/') = '' THEN '/' ELSE rtrim(path, '/') END) END"""
+
+NORMALIZE_ROUTES_SQL = f"""
+SELECT request_id, path, {_ROUTE_SQL} AS route,
+       {_ROUTE_SQL} IN ('/lookup/{{sk_id}}', '/model-info', '/predict', '/reference') AS monitored
+FROM api_calls
+"""
+
+ROUTE_SUMMARY_SQL = f"""
+SELECT route, AVG(latency_ms) AS mean_latency_ms,
+       CAST(COUNT(*) FILTER (WHERE status_code >= 400) AS BIGINT) AS errors,
+       CAST(COUNT(request_id) AS BIGINT) AS volume
+FROM (SELECT *, {_ROUTE_SQL} AS route FROM api_calls)
+WHERE route IN ('/lookup/{{sk_id}}', '/model-info', '/predict', '/reference')
+GROUP BY route
+"""
+
+LATENCY_PERCENTILES_SQL = """
+WITH t AS (SELECT model_version, inference_ms FROM predictions
+           WHERE success IS TRUE AND inference_ms IS NOT NULL),
+s AS (SELECT model_version, CAST(COUNT(*) AS BIGINT) AS n, AVG(inference_ms) AS mean_ms,
+             quantile_cont(inference_ms, 0.95) AS p95_ms, quantile_cont(inference_ms, 0.99) AS p99_ms
+      FROM t GROUP BY model_version)
+SELECT model_version, n, mean_ms, p95_ms, p99_ms, 1000.0 / mean_ms AS per_second,
+       (SELECT mean_ms FROM s WHERE model_version = 'model_v1') / mean_ms AS speedup
+FROM s
+"""
+
+REQUEST_CORRELATION_SQL = """
+WITH c AS (SELECT DISTINCT * FROM api_calls), p AS (SELECT DISTINCT * FROM predictions)
+SELECT c.request_id, c.timestamp, c.path, c.status_code, c.latency_ms, p.timestamp AS prediction_timestamp,
+       p.success, p.probability, p.model_version, p.request_id IS NOT NULL AS matched
+FROM c LEFT JOIN p ON c.request_id = p.request_id
+"""
+
+RUNTIME_MOVING_AVERAGE_SQL = """
+WITH t AS (SELECT model_version, timestamp, request_id, inference_ms FROM predictions
+           WHERE success IS TRUE AND inference_ms IS NOT NULL),
+s AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY model_version ORDER BY timestamp, request_id) AS seq FROM t)
+SELECT model_version, CAST(seq AS BIGINT) AS seq, timestamp, request_id, inference_ms,
+       AVG(inference_ms) OVER (PARTITION BY model_version ORDER BY seq ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+       AS moving_avg_ms
+FROM s
+"""
