@@ -1,0 +1,66 @@
+"""Scoring with a user-supplied ONNX model on single-precision input.
+
+The model file is small and read once on the Spark driver; its bytes are
+broadcast and each task opens one inference session for its whole
+partition, feeding Arrow batches as float32 matrices.  Models with a fixed
+batch dimension get each chunk padded to that size and the padding dropped.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_MODEL_BYTES = 512 * 1024 * 1024
+
+
+def _class_probability(output, class_index: int) -> np.ndarray:
+    """Probability of one class from an array output or a list of {class: probability} maps."""
+    if isinstance(output, list):
+        return np.array([float(m.get(class_index, 0.0)) for m in output], dtype=np.float64)
+    arr = np.asarray(output, dtype=np.float64)
+    return arr[:, class_index] if arr.ndim == 2 else arr.reshape(-1)
+
+
+def onnx_score(df: DataFrame, model_path: str, input_cols: Sequence[str], key: str,
+               output_name: str | None = None, class_index: int = 1) -> DataFrame:
+    """(key, probability) for every row, scored by the ONNX model at `model_path`."""
+    spark = df.sparkSession
+    if "://" in model_path:
+        data = spark.sparkContext.binaryFiles(model_path).first()[1]
+    else:
+        with open(model_path, "rb") as fh:
+            data = fh.read()
+    if len(data) > MAX_MODEL_BYTES:
+        raise ValueError("model file too large to broadcast")
+    model = spark.sparkContext.broadcast(bytes(data))
+    cols = list(input_cols)
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import onnxruntime as ort
+
+        session = ort.InferenceSession(model.value, providers=["CPUExecutionProvider"])
+        inp = session.get_inputs()[0]
+        fixed = inp.shape[0] if isinstance(inp.shape[0], int) else None
+        names = [o.name for o in session.get_outputs()]
+        want = output_name or (names[1] if len(names) > 1 else names[0])
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype=np.float32)
+            out = np.empty(len(x), dtype=np.float64)
+            step = fixed or max(len(x), 1)
+            for start in range(0, len(x), step):
+                chunk = x[start:start + step]
+                n = len(chunk)
+                if fixed and n < fixed:
+                    chunk = np.vstack([chunk, np.zeros((fixed - n, chunk.shape[1]), dtype=np.float32)])
+                res = session.run([want], {inp.name: chunk})[0]
+                out[start:start + n] = _class_probability(res, class_index)[:n]
+            yield pd.DataFrame({key: pdf[key].to_numpy(), "probability": out})
+
+    keyed = df.select(key, *[F.col(c).cast("float").alias(c) for c in cols])
+    key_type = df.schema[key].dataType.simpleString()
+    return keyed.mapInPandas(score, f"{key} {key_type}, probability double")
