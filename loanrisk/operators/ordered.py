@@ -197,7 +197,9 @@ def wasserstein_1(values: DataFrame, group_cols: Sequence[str], side_col: str, v
     rs = with_group_totals(running_sums(vc, g, "x", ["_r", "_c"], n_buckets), g,
                            {"_nr": "_r", "_nc": "_c"})
     gap = F.coalesce(F.col("next_value") - F.col("x"), F.lit(0.0))
-    term = F.abs(F.col("cum__r") / F.col("_nr") - F.col("cum__c") / F.col("_nc")) * gap
+    cdf_r = F.when(F.col("_nr") > 0, F.col("cum__r") / F.col("_nr"))
+    cdf_c = F.when(F.col("_nc") > 0, F.col("cum__c") / F.col("_nc"))
+    term = F.abs(cdf_r - cdf_c) * gap
     res = rs.groupBy(*g).agg(F.first("_nr").alias("n_ref"), F.first("_nc").alias("n_cur"),
                              F.sum(term).alias("_w"))
     return res.select(*[F.col(c) for c in group_cols], "n_ref", "n_cur",
