@@ -15,10 +15,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+# Buckets per group follow the session's shuffle parallelism: on a large
+# cluster each (group, bucket) window stays small; on a laptop there are few.
+DEFAULT_BUCKETS: int | None = None
+MAX_BUCKETS = 4096
 _ONE_GROUP = "_all"
 
 
+def bucket_count(df: DataFrame, n_buckets: int | None) -> int:
+    if n_buckets is not None:
+        return n_buckets
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(parts, MAX_BUCKETS))
+
+
 def _groups(df: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, list[str]]:
     if group_cols:
         return df, list(group_cols)
@@ -38,8 +48,9 @@ def _numeric(c: Column, dtype: str) -> Column:
 
 
 def bucketize(df: DataFrame, group_cols: Sequence[str], order_col: str,
-              n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+              n_buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Adds `_bucket`, non-decreasing in `order_col` within each group."""
+    n_buckets = bucket_count(df, n_buckets)
     if n_buckets <= 1:
         return df.withColumn("_bucket", F.lit(0))
     dtype = df.schema[order_col].dataType.simpleString()
@@ -56,7 +67,7 @@ def bucketize(df: DataFrame, group_cols: Sequence[str], order_col: str,
 
 
 def running_sums(df: DataFrame, group_cols: Sequence[str], order_col: str,
-                 sum_cols: Sequence[str], n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                 sum_cols: Sequence[str], n_buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Inclusive running sums `cum_{c}` in ascending `order_col`, and `next_value`.
 
     `order_col` must be unique within each group (value counts, for example).
@@ -83,7 +94,7 @@ def running_sums(df: DataFrame, group_cols: Sequence[str], order_col: str,
 
 
 def positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-              name: str = "seq", n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+              name: str = "seq", n_buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """1-based position of every row within its group in the given order.
 
     Buckets split on the first order column, so ties there share a bucket and
@@ -113,7 +124,7 @@ def _lerp(lo: Column, hi: Column, t: Column) -> Column:
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                    probs: dict[str, float], n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    probs: dict[str, float], n_buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Exact quantiles with linear interpolation (position (n-1)*q over sorted values).
 
     Returns one row per group with `n` (non-NULL values) and one column per
@@ -149,7 +160,7 @@ def label_counts(scores: DataFrame, label: str = "label", score: str = "probabil
 
 
 def roc_auc(scores: DataFrame, label: str = "label", score: str = "probability",
-            n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+            n_buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Exact area under the ROC curve, tied scores counting one half.
 
     One row: n_pos, n_neg, roc_auc (NULL when a class is empty).
@@ -165,7 +176,7 @@ def roc_auc(scores: DataFrame, label: str = "label", score: str = "probability",
 
 
 def roc_curve(scores: DataFrame, label: str = "label", score: str = "probability",
-              n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+              n_buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """(threshold, fpr, tpr) for every distinct score, plus the (+inf, 0, 0) start."""
     counts = label_counts(scores, label, score).withColumn(_ONE_GROUP, F.lit(0))
     rs = running_sums(counts, [_ONE_GROUP], "score", ["_pos", "_neg"], n_buckets)
@@ -183,7 +194,7 @@ def roc_curve(scores: DataFrame, label: str = "label", score: str = "probability
 
 
 def wasserstein_1(values: DataFrame, group_cols: Sequence[str], side_col: str, value_col: str,
-                  reference: str, current: str, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                  reference: str, current: str, n_buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """First Wasserstein distance between two empirical distributions per group.
 
     `values` holds rows (group..., side, value); NULL values are dropped.

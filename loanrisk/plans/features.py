@@ -65,7 +65,10 @@ def application_features(train: DataFrame, test: DataFrame,
     out: list[Column] = [F.col(KEY).cast("long").alias(KEY), F.col("TARGET").cast("double").alias("TARGET")]
     string_set = set(strings)
     codes = {c: e for c, e in zip(strings, ordinal_columns(vocabulary, strings))}
-    for f in kept.schema.fields:
+    # String columns come first, then numeric ones, each in source order.
+    fields = [f for f in kept.schema.fields if f.dataType.simpleString() == "string"]
+    fields += [f for f in kept.schema.fields if f.dataType.simpleString() != "string"]
+    for f in fields:
         n = f.name
         if n in (KEY, "TARGET"):
             continue
@@ -263,13 +266,27 @@ def _segment_structs(spec, segments: Sequence[str]) -> list[Column]:
     return out
 
 
+def _previous_segments() -> dict[str, Column]:
+    return {seg: F.col("NAME_CONTRACT_STATUS") == v for seg, v in PREVIOUS_SEGMENTS.items()}
+
+
 def previous_approved_refused(previous: DataFrame) -> DataFrame:
     """Per client, structs of the statistics over approved and over refused applications."""
-    segments = {seg: F.col("NAME_CONTRACT_STATUS") == v for seg, v in PREVIOUS_SEGMENTS.items()}
+    segments = _previous_segments()
     flat = previous_cleaned(previous).groupBy(KEY).agg(*_segment_flat(PREVIOUS_SEGMENT_SPEC, segments))
     return flat.select(KEY, *_segment_structs(PREVIOUS_SEGMENT_SPEC, list(segments)))
 
 
+def previous_features(previous: DataFrame) -> DataFrame:
+    """`previous_application_rollup` and `previous_approved_refused` from one scan and one shuffle."""
+    segments = _previous_segments()
+    flat = previous_cleaned(previous).groupBy(KEY).agg(
+        *rollup_columns(PREVIOUS_SPEC, "PREV_", clear_nonfinite=True),
+        *_segment_flat(PREVIOUS_SEGMENT_SPEC, segments))
+    rollup_names = [f"PREV_{c}_{s}" for c, stats in PREVIOUS_SPEC for s in stats]
+    return flat.select(KEY, *rollup_names, *_segment_structs(PREVIOUS_SEGMENT_SPEC, list(segments)))
+
+
 # ---------------------------------------------------------------- POS cash and cards
 
 POS_SPEC = [
@@ -466,8 +483,7 @@ def client_feature_frame(tables: dict[str, DataFrame], check_names: bool = True)
     apps = application_features(tables["application_train"], tables["application_test"])
     rollups = [
         bureau_features(tables["bureau"], tables["bureau_balance"]),
-        previous_application_rollup(tables["previous_application"]),
-        previous_approved_refused(tables["previous_application"]),
+        previous_features(tables["previous_application"]),
         pos_cash_rollup(tables["pos_cash_balance"]),
         installments_rollup(tables["installments_payments"]),
         credit_card_rollup(tables["credit_card_balance"]),
@@ -640,3 +656,54 @@ BUREAU_ROLLUP_SQL = (
     "SELECT SK_ID_CURR, "
     + ", ".join(f"CAST({_sql_stat(c, s)} AS DOUBLE) AS BURO_{c}_{s}" for c, stats in BUREAU_SPEC for s in stats)
     + " FROM b GROUP BY SK_ID_CURR")
+
+_PREVIOUS_CLEANED_SQL = (
+    "SELECT *, "
+    + ", ".join(f"CASE WHEN {c} <> 365243 THEN {c} END AS {c}_C" for c in PREVIOUS_DAY_COLUMNS)
+    + ", CASE WHEN AMT_CREDIT <> 0 THEN AMT_APPLICATION / AMT_CREDIT "
+      "WHEN AMT_CREDIT = 0 AND AMT_APPLICATION > 0 THEN CAST('inf' AS DOUBLE) "
+      "WHEN AMT_CREDIT = 0 AND AMT_APPLICATION < 0 THEN CAST('-inf' AS DOUBLE) END AS APP_CREDIT_PERC "
+      "FROM previous_application")
+
+
+def _prev_col(c: str) -> str:
+    return f"{c}_C" if c in PREVIOUS_DAY_COLUMNS else c
+
+
+PREVIOUS_APPLICATION_ROLLUP_SQL = (
+    "SELECT SK_ID_CURR, "
+    + ", ".join(f"{_fin('CAST(' + _sql_stat(_prev_col(c), s) + ' AS DOUBLE)')} AS PREV_{c}_{s}"
+                for c, stats in PREVIOUS_SPEC for s in stats)
+    + f" FROM ({_PREVIOUS_CLEANED_SQL}) GROUP BY SK_ID_CURR")
+
+
+def _sql_segment_stat(c: str, s: str, cond: str) -> str:
+    f = f"FILTER (WHERE {cond})"
+    if s == "SUM":
+        return f"CASE WHEN COUNT(*) {f} > 0 THEN COALESCE(SUM({c}) {f}, 0) END"
+    fn = {"MIN": "MIN", "MAX": "MAX", "MEAN": "AVG", "VAR": "VAR_SAMP"}[s]
+    return f"{fn}({c}) {f}"
+
+
+BUREAU_ACTIVE_CLOSED_SQL = (
+    "WITH bb AS (SELECT SK_ID_BUREAU, CAST(MIN(MONTHS_BALANCE) AS DOUBLE) AS MONTHS_BALANCE_MIN, "
+    "CAST(MAX(MONTHS_BALANCE) AS DOUBLE) AS MONTHS_BALANCE_MAX, CAST(COUNT(*) AS DOUBLE) AS MONTHS_BALANCE_SIZE "
+    "FROM bureau_balance GROUP BY SK_ID_BUREAU), "
+    "b AS (SELECT * FROM bureau LEFT JOIN bb USING (SK_ID_BUREAU)) "
+    "SELECT SK_ID_CURR, "
+    + ", ".join(f"CAST({_sql_segment_stat(c, s, f'CREDIT_ACTIVE = {chr(39)}{v}{chr(39)}')} AS DOUBLE) "
+                f"AS {seg}_{c}_{s}"
+                for seg, v in BUREAU_SEGMENTS.items() for c, stats in BUREAU_SEGMENT_SPEC for s in stats)
+    + " FROM b GROUP BY SK_ID_CURR")
+
+_APPLICATION_STRING_COLUMNS = ["NAME_CONTRACT_TYPE", "CODE_GENDER", "FLAG_OWN_CAR", "FLAG_OWN_REALTY",
+                               "NAME_INCOME_TYPE", "NAME_FAMILY_STATUS", "OCCUPATION_TYPE", "ORGANIZATION_TYPE"]
+
+CATEGORY_VOCABULARY_SQL = (
+    "WITH kept AS (SELECT * FROM (SELECT " + ", ".join(_APPLICATION_STRING_COLUMNS) + " FROM application_train "
+    "UNION ALL SELECT " + ", ".join(_APPLICATION_STRING_COLUMNS) + " FROM application_test) "
+    "WHERE CODE_GENDER IS DISTINCT FROM 'XNA'), vals AS ("
+    + " UNION ".join(f"SELECT '{c}' AS column_name, COALESCE({c}, 'missing') AS value FROM kept"
+                     for c in _APPLICATION_STRING_COLUMNS)
+    + ") SELECT column_name, value, CAST(ROW_NUMBER() OVER (PARTITION BY column_name ORDER BY value) - 1 AS INTEGER)"
+      " AS code FROM vals")

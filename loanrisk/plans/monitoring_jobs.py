@@ -10,6 +10,7 @@ from loanrisk.operators import drift as dr
 from loanrisk.operators import logs as lg
 from loanrisk.operators import profile as pf
 from loanrisk.plans import features as fx
+from loanrisk.plans.feature_jobs import run_serving_populations
 from loanrisk.sources.tables import read_table, read_tables
 
 
@@ -56,7 +57,8 @@ def run_data_quality_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def populations(spark: SparkSession, root: str) -> DataFrame:
-    return fx.serving_populations(read_tables(spark, root))
+    """The stored reference and current populations, written once and re-read by every branch."""
+    return run_serving_populations(spark, root)
 
 
 def run_data_summary_report(spark: SparkSession, root: str) -> DataFrame:
@@ -71,10 +73,11 @@ def run_approx_feature_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return pf.approx_quantiles(populations(spark, root), fx.NUMERIC_SERVING)
 
 
-def decoded_populations(tables: dict[str, DataFrame]) -> DataFrame:
+def decoded_populations(spark: SparkSession, root: str) -> DataFrame:
     """Serving populations with the two category codes turned back into labels."""
+    tables = read_tables(spark, root, ["application_train", "application_test"])
     labels = pf.gender_labels(fx.category_vocabulary(tables["application_train"], tables["application_test"]))
-    frame = fx.serving_populations(tables)
+    frame = run_serving_populations(spark, root)
     return frame.select(
         fx.KEY, "population",
         pf.decode_gender(F.col("CODE_GENDER"), labels).alias("CODE_GENDER"),
@@ -83,12 +86,12 @@ def decoded_populations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def run_decode_categories(spark: SparkSession, root: str) -> DataFrame:
-    return decoded_populations(read_tables(spark, root)).select(
+    return decoded_populations(spark, root).select(
         fx.KEY, "population", "CODE_GENDER", "NAME_EDUCATION_TYPE")
 
 
 def run_category_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return pf.category_distribution(decoded_populations(read_tables(spark, root)), fx.CATEGORICAL_SERVING)
+    return pf.category_distribution(decoded_populations(spark, root), fx.CATEGORICAL_SERVING)
 
 
 # ---------------------------------------------------------------- drift
@@ -112,8 +115,7 @@ def logged_inputs(predictions: DataFrame) -> DataFrame:
 
 
 def run_logged_input_drift(spark: SparkSession, root: str) -> DataFrame:
-    tables = read_tables(spark, root)
-    ref = decoded_populations(tables).where(F.col("population") == dr.REFERENCE)
+    ref = decoded_populations(spark, root).where(F.col("population") == dr.REFERENCE)
     ref = ref.withColumns({c: F.when(F.col(c) != UNKNOWN_LABEL, F.col(c)) for c in fx.CATEGORICAL_SERVING})
     cur = logged_inputs(read_table(spark, root, "predictions"))
     cols = ["population"] + fx.SERVING_FEATURES

@@ -15,6 +15,9 @@ from loanrisk.sources.tables import SCHEMAS, conform
     (fj.run_installment_lateness, fx.INSTALLMENT_LATENESS_SQL),
     (fj.run_installments_rollup, fx.INSTALLMENTS_ROLLUP_SQL),
     (fj.run_bureau_rollup, fx.BUREAU_ROLLUP_SQL),
+    (fj.run_bureau_active_closed, fx.BUREAU_ACTIVE_CLOSED_SQL),
+    (fj.run_previous_application_rollup, fx.PREVIOUS_APPLICATION_ROLLUP_SQL),
+    (fj.run_category_vocabulary, fx.CATEGORY_VOCABULARY_SQL),
 ])
 def test_jobs_match_reference_sql(spark, sf01, duck, job, sql):
     assert_rows_equal(job(spark, sf01).collect(), duck.execute(sql).fetchall())
