@@ -60,10 +60,9 @@ def _timed(predictions: DataFrame) -> DataFrame:
     return successful(predictions).where(F.col("inference_ms").isNotNull())
 
 
-def _with_baseline(stats: DataFrame, baseline: str) -> DataFrame:
-    base = (stats.where(F.col("model_version") == baseline)
-            .agg(F.first("mean_ms").alias("_base_ms")).withColumn("_k", F.lit(1)))
-    return stats.withColumn("_k", F.lit(1)).join(base, "_k", "left").drop("_k")
+def _with_baseline(stats: DataFrame, rows: DataFrame, baseline: str) -> DataFrame:
+    base = rows.where(F.col("model_version") == baseline).agg(F.avg("inference_ms")).first()[0]
+    return stats.withColumn("_base_ms", F.lit(base).cast("double"))
 
 
 def latency_percentiles(predictions: DataFrame, baseline: str = "model_v1") -> DataFrame:
@@ -72,7 +71,7 @@ def latency_percentiles(predictions: DataFrame, baseline: str = "model_v1") -> D
     q = exact_quantiles(rows, ["model_version"], "inference_ms", {"p95_ms": 0.95, "p99_ms": 0.99})
     means = rows.groupBy("model_version").agg(F.avg("inference_ms").alias("mean_ms"))
     stats = q.join(means, "model_version")
-    out = _with_baseline(stats, baseline)
+    out = _with_baseline(stats, rows, baseline)
     return out.select("model_version", F.col("n").cast("long").alias("n"), "mean_ms", "p95_ms", "p99_ms",
                       (F.lit(1000.0) / F.col("mean_ms")).alias("per_second"),
                       (F.col("_base_ms") / F.col("mean_ms")).alias("speedup"))

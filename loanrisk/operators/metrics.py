@@ -140,8 +140,8 @@ def metric_values(scores: DataFrame, threshold: float, cost_fn: float = COST_FN,
         F.count_if((y == 1) & pred).alias("tp"), F.count_if((y == 1) & ~pred).alias("fn"),
         F.count_if((y == 0) & ~pred).alias("tn"), F.count_if((y == 0) & pred).alias("fp"),
         F.avg(-(y * F.log(p) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - p))).alias("log_loss"))
-    auc = roc_auc(scores, label, score).select("roc_auc")
-    m = counts.withColumn("_k", F.lit(1)).join(auc.withColumn("_k", F.lit(1)), "_k")
+    auc = roc_auc(scores, label, score).first()["roc_auc"]
+    m = counts.withColumn("roc_auc", F.lit(auc).cast("double"))
     n = F.col("n")
     tp, fn, tn, fp = (F.col(c) for c in ("tp", "fn", "tn", "fp"))
     recall = F.when(tp + fn > 0, tp / (tp + fn)).otherwise(0.0)

@@ -36,7 +36,13 @@ def _groups(df: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, list[s
 
 
 def with_group_totals(df: DataFrame, group_cols: Sequence[str], totals: dict[str, str]) -> DataFrame:
-    """Adds per-group sums {name: column} through an aggregate joined back on the group key."""
+    """Adds per-group sums {name: column} through an aggregate joined back on the group key.
+
+    With a single group the sums are one row and travel as literals.
+    """
+    if list(group_cols) == [_ONE_GROUP]:
+        row = df.agg(*[F.sum(c).alias(n) for n, c in totals.items()]).first()
+        return df.withColumns({n: F.lit(row[n]) for n in totals})
     agg = df.groupBy(*group_cols).agg(*[F.sum(c).alias(n) for n, c in totals.items()])
     return df.join(agg, list(group_cols))
 
@@ -59,8 +65,13 @@ def bucketize(df: DataFrame, group_cols: Sequence[str], order_col: str,
         return df.withColumn("_bucket", F.coalesce(F.ascii(F.col(order_col)), F.lit(0)))
     probs = [i / n_buckets for i in range(1, n_buckets)]
     num = _numeric(F.col(order_col), dtype)
-    edges = df.groupBy(*group_cols).agg(F.percentile_approx(num, probs, 10_000).alias("_edges"))
-    joined = df.join(edges, list(group_cols), "left")
+    if list(group_cols) == [_ONE_GROUP]:
+        # One group: its n_buckets - 1 edges travel as a literal array.
+        found = df.agg(F.percentile_approx(num, probs, 10_000)).first()[0] or []
+        joined = df.withColumn("_edges", F.array(*[F.lit(float(e)) for e in found]).cast("array<double>"))
+    else:
+        edges = df.groupBy(*group_cols).agg(F.percentile_approx(num, probs, 10_000).alias("_edges"))
+        joined = df.join(edges, list(group_cols), "left")
     x = _numeric(F.col(order_col), dtype)
     bucket = F.coalesce(F.size(F.filter("_edges", lambda e: e < x)), F.lit(0))
     return joined.withColumn("_bucket", bucket).drop("_edges")

@@ -45,7 +45,7 @@ def data_quality_profile(df: DataFrame, descriptions: DataFrame | None = None,
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     numeric = [c for c, t in types.items() if t in NUMERIC]
     strings = [c for c, t in types.items() if t == "string"]
-    rows = df.agg(F.count(F.lit(1)).alias("_rows")).withColumn("_k", F.lit(1))
+    rows = df.count()
 
     num_long = unpivot(df, [], numeric)
     num_vc = value_counts(num_long, ["feature"], "x")
@@ -77,7 +77,7 @@ def data_quality_profile(df: DataFrame, descriptions: DataFrame | None = None,
         "feature string, dtype string, _order int")
     out = (all_features.join(num.unionByName(str_base.join(str_examples, "feature", "left"),
                                              allowMissingColumns=True), "feature", "left")
-           .withColumn("_k", F.lit(1)).join(rows, "_k"))
+           .withColumn("_rows", F.lit(rows)))
     is_cat = ((F.col("dtype") == "string")
               | (F.col("dtype").isin(*NUMERIC) & (F.coalesce(F.col("cardinality"), F.lit(0))
                                                   <= MAX_CATEGORICAL_DISTINCT)))

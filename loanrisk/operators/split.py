@@ -91,15 +91,16 @@ WEIGHT_SCHEMES = ["positive10", "balanced", "positive11_5"]
 
 def class_weights(df: DataFrame, label: str = "TARGET", key: str = "SK_ID_CURR") -> DataFrame:
     """One row per (row, scheme) with the row's training weight under that scheme."""
-    per_class = df.groupBy(label).agg(F.count(F.lit(1)).alias("_nc"))
-    total = df.agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.lit(1))
-    joined = df.join(per_class, label, "left").withColumn("_k", F.lit(1)).join(total, "_k")
+    counts = class_counts(df, label)
+    n = sum(counts.values())
+    balanced = {c: n / (2.0 * k) for c, k in counts.items() if c is not None}
+    joined = df.withColumn("_bal", map_lookup(balanced, F.col(label)))
     y = F.col(label)
     schemes = F.explode(F.array(
         F.struct(F.lit("positive10").alias("scheme"),
                  F.when(y == 1, F.lit(10.0)).otherwise(F.lit(1.0)).alias("weight")),
         F.struct(F.lit("balanced").alias("scheme"),
-                 (F.col("_n") / (F.lit(2.0) * F.col("_nc"))).alias("weight")),
+                 F.col("_bal").alias("weight")),
         F.struct(F.lit("positive11_5").alias("scheme"),
                  F.when(y == 1, F.lit(11.5)).otherwise(F.lit(1.0)).alias("weight")),
     )).alias("_s")

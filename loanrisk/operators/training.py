@@ -134,10 +134,9 @@ def default_probability(model, frame: DataFrame, features_col: str = "vec") -> D
 
 def baseline_scores(matrix: DataFrame, seed: int = 42, key: str = "SK_ID_CURR") -> DataFrame:
     """No-skill draws: 1 with the reference default rate as chance, independently per row."""
-    prior = matrix.where(F.col("label").isNotNull()).agg(F.avg("label").alias("_prior")).withColumn("_k", F.lit(1))
+    prior = matrix.where(F.col("label").isNotNull()).agg(F.avg("label")).first()[0] or 0.0
     u = seeded_hash(F.col(key), seed).cast("double") / F.lit(float(2 ** 60))
-    j = matrix.withColumn("_k", F.lit(1)).join(prior, "_k")
-    return j.select(key, F.when(u < F.col("_prior"), F.lit(1.0)).otherwise(F.lit(0.0)).alias("probability"))
+    return matrix.select(key, F.when(u < F.lit(float(prior)), F.lit(1.0)).otherwise(F.lit(0.0)).alias("probability"))
 
 
 # ---------------------------------------------------------------- bundle

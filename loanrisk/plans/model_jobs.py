@@ -304,12 +304,13 @@ def linear_attributions(matrix: DataFrame, coefficients: Sequence[float], names:
                         background: DataFrame) -> DataFrame:
     """Interventional Shapley values of a linear margin: coef * (x - background mean), per feature."""
     vec = F.concat(F.col("features"), F.transform("missing", lambda b: b.cast("double")))
-    bg = background.select(vec.alias("_v")).agg(*[F.avg(F.col("_v")[i]).alias(f"_m{i}")
-                                                  for i in range(len(names))])
-    j = matrix.select(KEY, vec.alias("_v")).withColumn("_k", F.lit(1)).join(bg.withColumn("_k", F.lit(1)), "_k")
+    # One mean per feature: a bounded summary that travels to the tasks as literals.
+    means = background.select(vec.alias("_v")).agg(*[F.avg(F.col("_v")[i]).alias(f"_m{i}")
+                                                     for i in range(len(names))]).first()
+    j = matrix.select(KEY, vec.alias("_v"))
     entries = F.explode(F.array(*[
         F.struct(F.lit(n).alias("feature"),
-                 (F.lit(float(c)) * (F.col("_v")[i] - F.col(f"_m{i}"))).alias("attribution"))
+                 (F.lit(float(c)) * (F.col("_v")[i] - F.lit(float(means[f"_m{i}"] or 0.0)))).alias("attribution"))
         for i, (n, c) in enumerate(zip(names, coefficients))])).alias("_a")
     return j.select(KEY, entries).select(KEY, "_a.feature", "_a.attribution")
 
