@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loanrisk.operators.requests import checked_requests
 from loanrisk.operators.scoring import audit_records
 from loanrisk.operators.training import ModelBundle
+from loanrisk.sources.files import JSON_TIMESTAMP_FORMAT
 from loanrisk.sources.tables import SCHEMAS
 
 
@@ -39,7 +40,7 @@ def scoring_streams(spark: SparkSession, source: str, bundle: ModelBundle, audit
         w = w.trigger(availableNow=True) if once else w.trigger(processingTime="10 seconds")
         return w.start()
 
-    return [start(records, "json", audit, "audit", ignoreNullFields=False),
+    return [start(records, "json", audit, "audit", ignoreNullFields=False, timestampFormat=JSON_TIMESTAMP_FORMAT),
             start(rejected, "parquet", quarantine, "quarantine")]
 
 

@@ -47,3 +47,34 @@ def test_route_stream_equals_batch_and_resumes(spark, sf01, tmp_path):
     calls.where(h == 1).write.parquet(f"{source}/part=1")
     route_summary_stream(spark, source, out, ckpt).awaitTermination()
     assert_rows_equal(spark.read.parquet(out).collect(), route_summary(calls).collect())
+
+
+def test_scoring_stream_equals_batch_audit_across_restarts(spark, sf01, tmp_path):
+    from loanrisk.operators.scoring import audit_records
+    from loanrisk.plans.serving_jobs import fitted_bundle
+    from loanrisk.streaming.scoring import await_all, scoring_streams
+
+    bundle = fitted_bundle(spark, sf01)
+    requests = read_table(spark, sf01, "score_requests")
+    source, audit, quarantine, ckpt = (str(tmp_path / n) for n in ("src", "audit", "quarantine", "ckpt"))
+    h = F.pmod(F.xxhash64(*requests.columns), F.lit(2))
+    for i in range(2):
+        requests.where(h == i).write.parquet(f"{source}/drop={i}")
+        await_all(scoring_streams(spark, source, bundle, audit, quarantine, ckpt))
+        # A restart with no new files must not write anything again.
+        await_all(scoring_streams(spark, source, bundle, audit, quarantine, ckpt))
+    batch = audit_records(requests, bundle)
+    streamed = files.read_jsonl(spark, audit, batch.schema)
+    assert_rows_equal(streamed.collect(), batch.collect())
+    rejected = batch.where(~F.col("success")).count()
+    assert spark.read.parquet(quarantine).count() == rejected
+
+
+def test_jsonl_keeps_microseconds(spark, tmp_path):
+    import datetime
+
+    path = str(tmp_path / "ts")
+    ts = datetime.datetime(2026, 3, 2, 10, 0, 0, 123456)
+    df = spark.createDataFrame([("a", ts)], "k string, t timestamp")
+    files.append_jsonl(df, path)
+    assert files.read_jsonl(spark, path, df.schema).first()["t"] == ts
