@@ -2,7 +2,7 @@
 
 A vocabulary is learned in one job over all string columns at once (an
 unpivot followed by `distinct`), ranked in code-point order, and brought to
-the driver only after its size is checked.  Applying it is a constant map
+the Spark driver only after its size is checked.  Applying it is a constant map
 lookup per column inside one projection, so no join or Python runs per row.
 """
 
@@ -43,7 +43,7 @@ def fit_vocabulary(df: DataFrame, columns: Sequence[str], null_as: str | None =
 
 
 def collect_vocabulary(vocab: DataFrame, max_size: int = MAX_VOCABULARY) -> dict[str, dict[str, int]]:
-    """Bring a fitted vocabulary to the driver after checking its size per column."""
+    """Bring a fitted vocabulary to the Spark driver after checking its size per column."""
     sizes = vocab.groupBy("column_name").count().collect()
     too_big = [r["column_name"] for r in sizes if r["count"] > max_size]
     if too_big:

@@ -82,7 +82,7 @@ def optimal_threshold(scores: DataFrame, cost_fn: float = COST_FN, cost_fp: floa
 
 def best_threshold_value(scores: DataFrame, cost_fn: float = COST_FN, cost_fp: float = COST_FP,
                          label: str = "label", score: str = "probability") -> float:
-    """The optimal threshold as a number (one bounded row reaches the driver)."""
+    """The optimal threshold as a number (one bounded row reaches the Spark driver)."""
     row = optimal_threshold(scores, cost_fn, cost_fp, label=label, score=score).first()
     return 0.5 if row is None or row["threshold"] is None else float(row["threshold"])
 

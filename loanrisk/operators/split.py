@@ -3,7 +3,7 @@
 Row order comes from `md5(seed:key)`, which does not depend on partitioning
 or on the engine.  Ranks within a class use the bucketed `positions` helper,
 so a class holding most rows is still ranked by many tasks.  Only the class
-counts (one row per class) reach the driver, to fix exact per-class quotas.
+counts (one row per class) reach the Spark driver, to fix exact per-class quotas.
 """
 
 from __future__ import annotations
