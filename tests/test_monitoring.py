@@ -71,3 +71,25 @@ def test_density_integrates_to_about_one(spark, sf01):
         assert len(pts) == 200
         area = sum((b[0] - a[0]) * (a[1] + b[1]) / 2 for a, b in zip(pts, pts[1:]))
         assert 0.5 < area < 1.01
+
+
+def test_density_matches_brute_force_kernel_sum(spark):
+    import math
+    import random
+
+    import numpy as np
+
+    from loanrisk.operators import profile as pf
+
+    rng = random.Random(8)
+    rows = [("reference", rng.gauss(0, 1) if i % 9 else 40.0) for i in range(300)]
+    rows += [("current", float(i % 7)) for i in range(50)] + [("current", None)]
+    df = spark.createDataFrame(rows, "population string, X double")
+    got = {(r["population"], r["point_index"]): r["density"] for r in pf.feature_density(df, ["X"]).collect()}
+    for pop in ("reference", "current"):
+        xs = np.array([x for p, x in rows if p == pop and x is not None])
+        h = xs.std(ddof=1) * len(xs) ** -0.2
+        grid = np.linspace(xs.min(), xs.max(), 200)
+        dens = np.exp(-0.5 * ((grid[:, None] - xs[None, :]) / h) ** 2).sum(1) / (len(xs) * h * math.sqrt(2 * math.pi))
+        for j in range(200):
+            assert got[(pop, j)] == pytest.approx(dens[j], rel=1e-9, abs=1e-15)
