@@ -707,3 +707,59 @@ CATEGORY_VOCABULARY_SQL = (
                      for c in _APPLICATION_STRING_COLUMNS)
     + ") SELECT column_name, value, CAST(ROW_NUMBER() OVER (PARTITION BY column_name ORDER BY value) - 1 AS INTEGER)"
       " AS code FROM vals")
+
+_NUMERIC_APPLICATION_COLUMNS = ["CNT_CHILDREN", "AMT_INCOME_TOTAL", "AMT_CREDIT", "AMT_ANNUITY", "AMT_GOODS_PRICE",
+                                "DAYS_BIRTH", "DAYS_EMPLOYED", "DAYS_REGISTRATION", "DAYS_ID_PUBLISH", "OWN_CAR_AGE",
+                                "CNT_FAM_MEMBERS", "REGION_RATING_CLIENT", "EXT_SOURCE_1", "EXT_SOURCE_2",
+                                "EXT_SOURCE_3"]
+
+
+def _sql_ratio(a: str, b: str) -> str:
+    return f"CASE WHEN {b} <> 0 THEN {a} / {b} END"
+
+
+APPLICATION_FEATURES_SQL = (
+    f"WITH vocab AS ({CATEGORY_VOCABULARY_SQL}), "
+    "apps AS (SELECT * FROM (SELECT * FROM application_train UNION ALL BY NAME SELECT * FROM application_test) "
+    "WHERE CODE_GENDER IS DISTINCT FROM 'XNA'), "
+    "clean AS (SELECT *, CASE WHEN DAYS_EMPLOYED <> 365243 THEN DAYS_EMPLOYED END AS DAYS_EMPLOYED_C FROM apps) "
+    "SELECT SK_ID_CURR, CAST(TARGET AS DOUBLE) AS TARGET, "
+    + ", ".join(
+        f"CAST(COALESCE((SELECT code FROM vocab v WHERE v.column_name = '{c}' "
+        f"AND v.value = COALESCE(clean.{c}, 'missing')), -1) AS DOUBLE) AS {c}"
+        if c != "NAME_EDUCATION_TYPE" else f"CAST({_EDUCATION_CASE} AS DOUBLE) AS NAME_EDUCATION_TYPE"
+        for c in ["NAME_CONTRACT_TYPE", "CODE_GENDER", "FLAG_OWN_CAR", "FLAG_OWN_REALTY", "NAME_INCOME_TYPE",
+                  "NAME_EDUCATION_TYPE", "NAME_FAMILY_STATUS", "OCCUPATION_TYPE", "ORGANIZATION_TYPE"])
+    + ", "
+    + ", ".join(f"CAST({'DAYS_EMPLOYED_C' if c == 'DAYS_EMPLOYED' else c} AS DOUBLE) AS {c}"
+                for c in _NUMERIC_APPLICATION_COLUMNS)
+    + ", " + _sql_ratio("CAST(DAYS_EMPLOYED_C AS DOUBLE)", "DAYS_BIRTH") + " AS DAYS_EMPLOYED_PERC"
+    + ", " + _sql_ratio("AMT_INCOME_TOTAL", "AMT_CREDIT") + " AS INCOME_CREDIT_PERC"
+    + ", " + _sql_ratio("AMT_INCOME_TOTAL", "CNT_FAM_MEMBERS") + " AS INCOME_PER_PERSON"
+    + ", " + _sql_ratio("AMT_ANNUITY", "AMT_INCOME_TOTAL") + " AS ANNUITY_INCOME_PERC"
+    + ", " + _sql_ratio("AMT_ANNUITY", "AMT_CREDIT") + " AS PAYMENT_RATE"
+    + " FROM clean")
+
+
+def _share_map_sql(table: str, key: str, out: str) -> str:
+    return (f"SELECT {key}, map_from_entries(list(struct_pack(k := v, v := n * 1.0 / t))) AS {out} FROM ("
+            f"SELECT {key}, COALESCE(NAME_CONTRACT_STATUS, 'nan') AS v, COUNT(*) AS n, "
+            f"SUM(COUNT(*)) OVER (PARTITION BY {key}) AS t FROM {table} GROUP BY {key}, v) GROUP BY {key}")
+
+
+POS_CASH_ROLLUP_SQL = (
+    "WITH s AS (SELECT SK_ID_CURR, "
+    + ", ".join(f"CAST(COUNT(*) AS BIGINT) AS POS_{c}_{st}" if st == "SIZE"
+                else f"CAST({_sql_stat(c, st)} AS DOUBLE) AS POS_{c}_{st}"
+                for c, stats in POS_SPEC for st in stats)
+    + ", CAST(COUNT(*) AS BIGINT) AS POS_COUNT FROM pos_cash_balance GROUP BY SK_ID_CURR), "
+    f"m AS ({_share_map_sql('pos_cash_balance', 'SK_ID_CURR', 'POS_STATUS_SHARES')}) "
+    "SELECT s.*, m.POS_STATUS_SHARES FROM s LEFT JOIN m USING (SK_ID_CURR)")
+
+CREDIT_CARD_ROLLUP_SQL = (
+    "WITH s AS (SELECT SK_ID_CURR, "
+    + ", ".join("struct_pack(" + ", ".join(f"{st} := CAST({_sql_stat(c, st)} AS DOUBLE)" for st in CARD_STATS)
+                + f") AS CC_{c}" for c in CARD_COLUMNS)
+    + ", CAST(COUNT(*) AS BIGINT) AS CC_COUNT FROM credit_card_balance GROUP BY SK_ID_CURR), "
+    f"m AS ({_share_map_sql('credit_card_balance', 'SK_ID_CURR', 'CC_STATUS_SHARES')}) "
+    "SELECT s.*, m.CC_STATUS_SHARES FROM s LEFT JOIN m USING (SK_ID_CURR)")

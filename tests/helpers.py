@@ -3,6 +3,8 @@ import math
 
 
 def norm(v):
+    if hasattr(v, "asDict"):
+        return norm(v.asDict())
     if isinstance(v, datetime.datetime) and v.tzinfo is not None:
         return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, dict):

@@ -18,6 +18,9 @@ from loanrisk.sources.tables import SCHEMAS, conform
     (fj.run_bureau_active_closed, fx.BUREAU_ACTIVE_CLOSED_SQL),
     (fj.run_previous_application_rollup, fx.PREVIOUS_APPLICATION_ROLLUP_SQL),
     (fj.run_category_vocabulary, fx.CATEGORY_VOCABULARY_SQL),
+    (fj.run_application_features, fx.APPLICATION_FEATURES_SQL),
+    (fj.run_pos_cash_rollup, fx.POS_CASH_ROLLUP_SQL),
+    (fj.run_credit_card_rollup, fx.CREDIT_CARD_ROLLUP_SQL),
 ])
 def test_jobs_match_reference_sql(spark, sf01, duck, job, sql):
     assert_rows_equal(job(spark, sf01).collect(), duck.execute(sql).fetchall())
