@@ -763,3 +763,48 @@ CREDIT_CARD_ROLLUP_SQL = (
     + ", CAST(COUNT(*) AS BIGINT) AS CC_COUNT FROM credit_card_balance GROUP BY SK_ID_CURR), "
     f"m AS ({_share_map_sql('credit_card_balance', 'SK_ID_CURR', 'CC_STATUS_SHARES')}) "
     "SELECT s.*, m.CC_STATUS_SHARES FROM s LEFT JOIN m USING (SK_ID_CURR)")
+
+SERVING_POPULATIONS_SQL = f"""
+WITH vocab AS ({CATEGORY_VOCABULARY_SQL}),
+apps AS (SELECT * FROM (SELECT * FROM application_train UNION ALL BY NAME SELECT * FROM application_test)
+         WHERE CODE_GENDER IS DISTINCT FROM 'XNA'),
+inst AS (SELECT SK_ID_CURR,
+                AVG(CASE WHEN DAYS_ENTRY_PAYMENT IS NOT NULL
+                         THEN GREATEST(DAYS_ENTRY_PAYMENT - DAYS_INSTALMENT, 0) END) AS INSTAL_DPD_MEAN,
+                COALESCE(SUM(AMT_PAYMENT), 0) AS INSTAL_AMT_PAYMENT_SUM
+         FROM installments_payments GROUP BY SK_ID_CURR),
+pos AS (SELECT SK_ID_CURR, AVG(CNT_INSTALMENT_FUTURE) AS POS_CNT_INSTALMENT_FUTURE_MEAN,
+               AVG(SK_DPD_DEF) AS POS_SK_DPD_DEF_MEAN FROM pos_cash_balance GROUP BY SK_ID_CURR),
+prev AS (SELECT SK_ID_CURR, AVG(CNT_PAYMENT) AS PREV_CNT_PAYMENT_MEAN,
+                AVG(CASE WHEN DAYS_LAST_DUE_1ST_VERSION <> 365243 THEN DAYS_LAST_DUE_1ST_VERSION END)
+                AS PREV_DAYS_LAST_DUE_1ST_VERSION_MEAN
+         FROM previous_application GROUP BY SK_ID_CURR),
+bur AS (SELECT SK_ID_CURR, MAX(DAYS_CREDIT) FILTER (WHERE CREDIT_ACTIVE = 'Active') AS ACTIVE_DAYS_CREDIT_MAX
+        FROM bureau GROUP BY SK_ID_CURR),
+cc AS (SELECT SK_ID_CURR, AVG(CNT_DRAWINGS_ATM_CURRENT) AS CC_CNT_DRAWINGS_ATM_CURRENT_MEAN,
+              VAR_SAMP(CNT_DRAWINGS_CURRENT) AS CC_CNT_DRAWINGS_CURRENT_VAR
+       FROM credit_card_balance GROUP BY SK_ID_CURR)
+SELECT a.SK_ID_CURR, CASE WHEN a.TARGET IS NOT NULL THEN 'reference' ELSE 'current' END AS population,
+       CAST(a.EXT_SOURCE_2 AS DOUBLE) AS EXT_SOURCE_2, CAST(a.EXT_SOURCE_3 AS DOUBLE) AS EXT_SOURCE_3,
+       CAST(a.EXT_SOURCE_1 AS DOUBLE) AS EXT_SOURCE_1,
+       CASE WHEN a.AMT_CREDIT <> 0 THEN a.AMT_ANNUITY / a.AMT_CREDIT END AS PAYMENT_RATE,
+       CAST(i.INSTAL_DPD_MEAN AS DOUBLE) AS INSTAL_DPD_MEAN,
+       CAST(CASE WHEN a.DAYS_EMPLOYED <> 365243 THEN a.DAYS_EMPLOYED END AS DOUBLE) AS DAYS_EMPLOYED,
+       CAST(i.INSTAL_AMT_PAYMENT_SUM AS DOUBLE) AS INSTAL_AMT_PAYMENT_SUM,
+       CAST(a.AMT_ANNUITY AS DOUBLE) AS AMT_ANNUITY,
+       CAST(p.POS_CNT_INSTALMENT_FUTURE_MEAN AS DOUBLE) AS POS_CNT_INSTALMENT_FUTURE_MEAN,
+       CAST(COALESCE((SELECT code FROM vocab v WHERE v.column_name = 'CODE_GENDER'
+                      AND v.value = COALESCE(a.CODE_GENDER, 'missing')), -1) AS DOUBLE) AS CODE_GENDER,
+       CAST(a.OWN_CAR_AGE AS DOUBLE) AS OWN_CAR_AGE,
+       CAST({_EDUCATION_CASE} AS DOUBLE) AS NAME_EDUCATION_TYPE,
+       CAST(a.DAYS_BIRTH AS DOUBLE) AS DAYS_BIRTH,
+       CAST(r.PREV_CNT_PAYMENT_MEAN AS DOUBLE) AS PREV_CNT_PAYMENT_MEAN,
+       CAST(c.CC_CNT_DRAWINGS_ATM_CURRENT_MEAN AS DOUBLE) AS CC_CNT_DRAWINGS_ATM_CURRENT_MEAN,
+       CAST(b.ACTIVE_DAYS_CREDIT_MAX AS DOUBLE) AS ACTIVE_DAYS_CREDIT_MAX,
+       CAST(a.AMT_GOODS_PRICE AS DOUBLE) AS AMT_GOODS_PRICE,
+       CAST(r.PREV_DAYS_LAST_DUE_1ST_VERSION_MEAN AS DOUBLE) AS PREV_DAYS_LAST_DUE_1ST_VERSION_MEAN,
+       CAST(p.POS_SK_DPD_DEF_MEAN AS DOUBLE) AS POS_SK_DPD_DEF_MEAN,
+       CAST(c.CC_CNT_DRAWINGS_CURRENT_VAR AS DOUBLE) AS CC_CNT_DRAWINGS_CURRENT_VAR
+FROM apps a LEFT JOIN inst i USING (SK_ID_CURR) LEFT JOIN pos p USING (SK_ID_CURR)
+     LEFT JOIN prev r USING (SK_ID_CURR) LEFT JOIN bur b USING (SK_ID_CURR) LEFT JOIN cc c USING (SK_ID_CURR)
+"""

@@ -174,3 +174,32 @@ SELECT model_version, CAST(seq AS BIGINT) AS seq, timestamp, request_id, inferen
        AS moving_avg_ms
 FROM s
 """
+
+_LONG_POPULATIONS_SQL = " UNION ALL ".join(
+    f"SELECT population, '{f}' AS feature, {f} AS x FROM sp" for f in fx.SERVING_FEATURES)
+
+DATA_SUMMARY_REPORT_SQL = f"""
+WITH sp AS ({fx.SERVING_POPULATIONS_SQL}),
+long AS ({_LONG_POPULATIONS_SQL}),
+stats AS (SELECT population, feature, CAST(COUNT(x) AS BIGINT) AS count,
+                 CAST(COUNT(*) - COUNT(x) AS BIGINT) AS missing, MIN(x) AS min, MAX(x) AS max, AVG(x) AS mean,
+                 STDDEV_SAMP(x) AS std, quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS median,
+                 quantile_cont(x, 0.75) AS q75, CAST(COUNT(DISTINCT x) AS BIGINT) AS distinct_values
+          FROM long GROUP BY population, feature),
+modes AS (SELECT population, feature, x AS mode FROM (
+            SELECT population, feature, x, ROW_NUMBER() OVER (PARTITION BY population, feature
+                                                                ORDER BY COUNT(*) DESC, x ASC) AS rn
+            FROM long WHERE x IS NOT NULL GROUP BY population, feature, x) WHERE rn = 1),
+ds AS (SELECT population, CAST(SUM(missing) AS BIGINT) AS dataset_missing_cells,
+              CAST(COUNT(*) FILTER (WHERE distinct_values = 1) AS BIGINT) AS constant_columns,
+              CAST(COUNT(*) FILTER (WHERE count = 0) AS BIGINT) AS empty_columns
+       FROM stats GROUP BY population),
+n AS (SELECT population, CAST(COUNT(*) AS BIGINT) AS dataset_rows FROM sp GROUP BY population),
+u AS (SELECT population, COUNT(*) AS uniq FROM (SELECT DISTINCT population, {', '.join(fx.SERVING_FEATURES)} FROM sp)
+      GROUP BY population)
+SELECT s.population, s.feature, s.count, s.missing, s.min, s.max, s.mean, s.std, s.q25, s.median, s.q75,
+       s.distinct_values AS "distinct", m.mode, n.dataset_rows, ds.dataset_missing_cells,
+       CAST(n.dataset_rows - u.uniq AS BIGINT) AS dataset_duplicate_rows, ds.constant_columns, ds.empty_columns
+FROM stats s LEFT JOIN modes m USING (population, feature) JOIN ds USING (population)
+     JOIN n USING (population) JOIN u USING (population)
+"""

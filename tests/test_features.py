@@ -21,6 +21,7 @@ from loanrisk.sources.tables import SCHEMAS, conform
     (fj.run_application_features, fx.APPLICATION_FEATURES_SQL),
     (fj.run_pos_cash_rollup, fx.POS_CASH_ROLLUP_SQL),
     (fj.run_credit_card_rollup, fx.CREDIT_CARD_ROLLUP_SQL),
+    (fj.run_serving_populations, fx.SERVING_POPULATIONS_SQL),
 ])
 def test_jobs_match_reference_sql(spark, sf01, duck, job, sql):
     assert_rows_equal(job(spark, sf01).collect(), duck.execute(sql).fetchall())

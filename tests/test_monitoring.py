@@ -13,6 +13,7 @@ from loanrisk.plans import monitoring_jobs as mj
     (mj.run_latency_percentiles, mj.LATENCY_PERCENTILES_SQL),
     (mj.run_request_correlation, mj.REQUEST_CORRELATION_SQL),
     (mj.run_runtime_moving_average, mj.RUNTIME_MOVING_AVERAGE_SQL),
+    (mj.run_data_summary_report, mj.DATA_SUMMARY_REPORT_SQL),
 ])
 def test_jobs_match_reference_sql(spark, sf01, duck, job, sql):
     assert_rows_equal(job(spark, sf01).collect(), duck.execute(sql).fetchall())
