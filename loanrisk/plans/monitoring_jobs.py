@@ -203,3 +203,20 @@ SELECT s.population, s.feature, s.count, s.missing, s.min, s.max, s.mean, s.std,
 FROM stats s LEFT JOIN modes m USING (population, feature) JOIN ds USING (population)
      JOIN n USING (population) JOIN u USING (population)
 """
+
+
+def run_feature_table_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Wasserstein drift of every numeric feature of the wide table, labelled against unlabelled clients.
+
+    The serving populations cover 20 features; this measures all of them, so a
+    shift in any history rollup shows before it reaches a model.
+    """
+    from loanrisk.plans.feature_jobs import run_client_feature_table
+    from loanrisk.plans.selection_jobs import feature_names
+
+    table = run_client_feature_table(spark, root)
+    names = [n for n in feature_names(table) if "." not in n]
+    population = F.when(F.col("TARGET").isNotNull(), dr.REFERENCE).otherwise(dr.CURRENT)
+    wide = table.select(population.alias("population"),
+                        *[F.try_element_at("FEATURES", F.lit(n)).alias(n) for n in names])
+    return dr.wasserstein_drift(wide, names)
