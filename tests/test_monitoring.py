@@ -94,3 +94,17 @@ def test_density_matches_brute_force_kernel_sum(spark):
         dens = np.exp(-0.5 * ((grid[:, None] - xs[None, :]) / h) ** 2).sum(1) / (len(xs) * h * math.sqrt(2 * math.pi))
         for j in range(200):
             assert got[(pop, j)] == pytest.approx(dens[j], rel=1e-9, abs=1e-15)
+
+
+def test_feature_table_drift_covers_every_feature(spark, data_root):
+    import os
+
+    root = os.path.join(data_root, "sf0.001")
+    rows = mj.run_feature_table_drift(spark, root).collect()
+    names = [r["feature"] for r in rows]
+    assert len(names) == len(set(names)) and "INSTAL_COUNT" in names and "PAYMENT_RATE" in names
+    for r in rows:
+        if r["score"] is None:
+            assert r["drifted"] is False
+        else:
+            assert r["score"] >= 0 and r["drifted"] == (r["score"] >= dr.WASSERSTEIN_THRESHOLD)
