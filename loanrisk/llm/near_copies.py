@@ -27,6 +27,8 @@ from loanrisk.llm.tables import stored, without
 SHINGLE_WORDS = 5
 #: Links need 100 * shared >= PERCENT * (all shingles of both).
 PERCENT = 80
+#: Prefixes are longer than one match needs by this part of the set at least.
+MATCH_PART = 5
 #: A shingle in more prefixes than this counts as common.
 COMMON = 64
 #: Shingles and documents that meet in one block.
@@ -34,6 +36,11 @@ BLOCK_SHINGLES, BLOCK_DOCS = 400_000, 2000
 _WORD = word_bytes(bytes([0x20, 9, 10, 11, 12, 13]))
 
 
+def _fewest(n: int) -> int:
+    """Matches that the prefix of a set of n shingles allows for at least."""
+    return 1 + n // MATCH_PART
+
+
 def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For runs of texts: the first one's number, their distinct shingle hashes in order text by text, and each text's number of them."""
     for first, batch in pieces(texts, lower=True):
@@ -61,7 +68,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
                 need = -(-PERCENT * count // 100)  # shingles that a partner shares at least
                 for i, (b, n, t) in enumerate(zip(begin, count, need)):
                     common = int((around[b:b + n - t + 1] > 2).sum())
-                    m = int(min(t, 1 + n // 10 + common))
+                    m = int(min(t, _fewest(n) + common))
                     new = n > 0 and int(name[i]) not in met
                     met.add(int(name[i]))
                     matches.append(m)
@@ -82,12 +89,14 @@ def _signatures(docs: DataFrame) -> DataFrame:
 def _candidate_groups(signed: DataFrame) -> DataFrame:
     """(node, component): documents that may have partners, in groups that no link leaves."""
     token, doc = Window.partitionBy("token"), Window.partitionBy("doc")
-    rows = signed.select(F.col("doc_id").alias("doc"), "matches", F.explode("prefix").alias("token"))
-    shared = rows.select("token", "doc", F.min("doc").over(token).alias("low"), F.max("doc").over(token).alias("high"),
+    # A partner has 80 % of the shingles at least, so its own prefix allows for this many matches.
+    least = (F.floor((PERCENT * F.col("n_shingles") + 99) / 100 / MATCH_PART) + 1).cast("int")
+    rows = signed.select(F.col("doc_id").alias("doc"), "matches", least.alias("partner"), F.explode("prefix").alias("token"))
+    shared = rows.select("token", "doc", "partner", F.min("doc").over(token).alias("low"), F.max("doc").over(token).alias("high"),
                          F.count("*").over(token).alias("holders"), F.min("matches").over(token).alias("least")).where("low <> high")
     common = F.col("holders") > COMMON
     counted = shared.select("token", "doc", common.alias("common"), F.count("*").over(doc).alias("n_shared"),
-                            F.sum(common.cast("int")).over(doc).alias("n_common"), F.min("least").over(doc).alias("m"))
+                            F.sum(common.cast("int")).over(doc).alias("n_common"), F.greatest("partner", F.min("least").over(doc)).alias("m"))
     # A partner shares m shingles at least, so one that isn't common is among them where fewer than m are.
     kept = counted.where("n_shared >= m and (not common or n_common >= m)")
     return components(kept.select(F.col("doc").alias("a"), F.min("doc").over(token).alias("b")))
@@ -127,8 +136,8 @@ def _link_block(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": ids, "b": ids[group]})[group != np.arange(k)]
 
 
-def _links(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """(a, b): links that connect all similar documents of each group; members: doc, group."""
+def _compare(docs: DataFrame, placed: DataFrame) -> DataFrame:
+    """Links within each place; placed: doc, place."""
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -136,32 +145,34 @@ def _links(docs: DataFrame, members: DataFrame) -> DataFrame:
             for _, value, count in _sets(rows["text"]):
                 cuts = np.r_[0, np.cumsum(count)]
                 out += [value[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
-            yield pa.record_batch([rows["doc"], rows["group"], pa.array(out, pa.binary())], ["doc", "group", "shingles"])
+            yield pa.record_batch([rows["doc"], rows["places"], pa.array(out, pa.binary())], ["doc", "places", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string").alias("text")).join(members, "doc")
-    sets = stored(texts.select("doc", "group", "text").mapInArrow(load, "doc long, group long, shingles binary"), "shingle-sets")
-    sizes = sets.groupBy("group").agg(F.ceil(F.greatest(F.sum(F.octet_length("shingles")) / (8 * BLOCK_SHINGLES), F.count("*") / BLOCK_DOCS)).cast("int").alias("blocks"))
-    placed = sets.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"))
+    wanted = placed.groupBy("doc").agg(F.collect_set("place").alias("places"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string").alias("text")).join(wanted, "doc")
+    sets = texts.select("doc", "places", "text").mapInArrow(load, "doc long, places array<string>, shingles binary")
+    return stored(sets.select("doc", F.explode("places").alias("place"), "shingles").groupBy("place").applyInPandas(_link_block, "a long, b long"), "near-links")
+
+
+def _links(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """(a, b): links that connect all similar documents of each group; members: doc, group, n_shingles."""
+    sizes = members.groupBy("group").agg(F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCS)).cast("int").alias("blocks"))
+    placed = stored(members.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")), "blocks")
     # The first block of a large group meets each of the others; most documents find their group there.
     to = F.when((F.col("block") == 0) & (F.col("blocks") > 1), F.sequence(F.lit(1), F.col("blocks") - 1)).otherwise(F.array("block"))
-    links = stored(placed.withColumn("to", F.explode(to)).groupBy("group", "to").applyInPandas(_link_block, "a long, b long"), "near-links")
-    large = placed.where("blocks > 1")
+    links = _compare(docs, placed.select("doc", F.explode(F.transform(to, lambda b: F.concat_ws("-", F.col("group"), b))).alias("place")))
+    large = placed.where("blocks > 2")
     if large.isEmpty():
         return links
 
     # What stands outside the largest set of linked documents of its group is compared with the whole group, in blocks.
-    found = large.select("doc", "group", "blocks", "block").join(components(links), F.col("doc") == F.col("node"), "left").select(
-        "doc", "group", "blocks", F.coalesce("component", "doc").alias("component"))
+    found = large.join(components(links), F.col("doc") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc"))
     largest = found.groupBy("group", "component").count().groupBy("group").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
     apart = stored(found.join(largest, "group").where("component <> main").select("doc", "group", "blocks"), "apart")
     parts = apart.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("parts"))
-    queries = (large.drop("block").join(apart.select("doc"), "doc", "left_semi").join(parts, "group")
-               .withColumn("part", F.pmod(F.xxhash64("doc", F.lit(1)), F.col("parts")).cast("int"))
-               .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    others = large.join(parts, "group").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    columns = ["doc", "group", "shingles", "part", "block"]
-    more = queries.select(*columns).unionByName(others.select(*columns)).groupBy("group", "part", "block").applyInPandas(_link_block, "a long, b long")
-    return links.unionByName(stored(more, "near-links"))
+    part, every_part, every_block = F.pmod(F.xxhash64("doc", F.lit(1)), "parts").cast("int"), F.sequence(F.lit(0), F.col("parts") - 1), F.sequence(F.lit(0), F.col("blocks") - 1)
+    queries = apart.join(parts, "group").select("doc", "group", part.alias("part"), F.explode(every_block).alias("block"))
+    others = large.join(parts, "group").select("doc", "group", F.explode(every_part).alias("part"), "block")
+    return links.unionByName(_compare(docs, queries.unionByName(others).select("doc", F.concat_ws("-", "group", "part", "block").alias("place"))))
 
 
 def group_near_copies(docs: DataFrame) -> DataFrame:
@@ -176,9 +187,9 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     signed = stored(_signatures(docs), "shingle-prefixes")
     known = signed.where("n_shingles > 0 and doc_id is not null")
     firsts = stored(known.groupBy("class").agg(F.min("doc_id").alias("first")), "shingle-classes")
-    groups = _candidate_groups(known.select("doc_id", "matches", "prefix"))
-    members = (known.select("doc_id", "class").join(groups, F.col("doc_id") == F.col("node")).join(firsts, "class")
-               .groupBy("first").agg(F.min("component").alias("group")).withColumnRenamed("first", "doc"))
+    groups = _candidate_groups(known.select("doc_id", "n_shingles", "matches", "prefix"))
+    members = (known.select("doc_id", "class", "n_shingles").join(groups, F.col("doc_id") == F.col("node")).join(firsts, "class")
+               .groupBy("first").agg(F.min("component").alias("group"), F.first("n_shingles").alias("n_shingles")).withColumnRenamed("first", "doc"))
     linked = components(_links(docs, stored(members, "candidates")))
     found = firsts.join(linked, F.col("first") == F.col("node"), "left").select("class", F.coalesce("component", "first").alias("component"))
     return signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("class")).alias("class")).join(found, "class", "left").select(
