@@ -1,13 +1,12 @@
 """Near copies: documents that share at least 80 % of their five-word shingles, and the groups that such links form.
 
 A set similarity join with adaptive multi-match prefixes.  Shingles are ordered
-by their hash.  Two similar documents share at least m of the first shingles of
-each, if both prefixes are m - 1 longer than one match needs; a document takes a
-larger m where its prefix holds shingles that are common around it, because
-those would bring many candidates.  Documents with fewer shared shingles in
-their prefix can't have a partner and drop out, and so do very common shingles
-wherever m is larger than their number.  Candidates then meet in blocks of
-bounded size, where whole sets are compared.
+by their hash.  When a prefix is m - 1 shingles longer than one match needs, a
+partner must share m shingles of it.  All documents start with a prefix of about
+two fifths of their set; those that find enough shared shingles there are the
+costly ones, and their prefix grows to the whole set, of which a partner then
+shares 80 %, so that one of the rarest shared shingles is among them.
+What is left are narrow groups, whose whole sets are compared in bounded blocks.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanrisk.llm.bytehash import mix, pieces, shingles, word_bytes
@@ -27,20 +26,13 @@ from loanrisk.llm.tables import stored, without
 SHINGLE_WORDS = 5
 #: Links need 100 * shared >= PERCENT * (all shingles of both).
 PERCENT = 80
-#: Prefixes are longer than one match needs by this part of the set at least.
+#: First prefixes allow for this part of the set in matches, beyond the first.
 MATCH_PART = 5
-#: A shingle in more prefixes than this counts as common.
-COMMON = 64
 #: Shingles and documents that meet in one block.
 BLOCK_SHINGLES, BLOCK_DOCS = 400_000, 2000
 _WORD = word_bytes(bytes([0x20, 9, 10, 11, 12, 13]))
 
 
-def _fewest(n: int) -> int:
-    """Matches that the prefix of a set of n shingles allows for at least."""
-    return 1 + n // MATCH_PART
-
-
 def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For runs of texts: the first one's number, their distinct shingle hashes in order text by text, and each text's number of them."""
     for first, batch in pieces(texts, lower=True):
@@ -52,54 +44,58 @@ def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield first, value[fresh], np.bincount(owner[fresh], minlength=len(batch))
 
 
-def _signatures(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, class, matches, prefix) of every row; class is the same for equal sets, whose prefix only the first in a task carries."""
+def _names(value: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """A number for each set, the same for equal sets."""
+    total = np.r_[np.uint64(0), np.cumsum(mix(value))]
+    end = np.cumsum(count)
+    return mix(total[end] - total[end - count] + count.astype(np.uint64)).view(np.int64)
+
+
+def _classes(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, class) of every row; class is the same for equal sets."""
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            found = [(count, _names(value, count)) for _, value, count in _sets(rows["text"])]
+            sizes, names = (np.concatenate([f[i] for f in found]) if found else np.zeros(0, np.int64) for i in (0, 1))
+            yield pa.record_batch([rows["doc_id"], pa.array(sizes, pa.int64()), pa.array(names, pa.int64())], ["doc_id", "n_shingles", "class"])
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(name, "doc_id long, n_shingles long, class long")
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _first_prefixes(docs: DataFrame) -> DataFrame:
+    """(doc, shingle): the first prefix of every set; equal sets appear once a task."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[int] = set()
         for rows in batches:
-            sizes, classes, matches, prefixes = [], [], [], []
-            for _, value, count in _sets(rows["text"]):
-                begin = np.cumsum(count) - count
-                total = np.r_[np.uint64(0), np.cumsum(mix(value))]
-                name = mix(total[begin + count] - total[begin] + count.astype(np.uint64)).view(np.int64)
-                ordered = np.sort(value)
-                around = np.searchsorted(ordered, value, "right") - np.searchsorted(ordered, value, "left")
-                need = -(-PERCENT * count // 100)  # shingles that a partner shares at least
-                for i, (b, n, t) in enumerate(zip(begin, count, need)):
-                    common = int((around[b:b + n - t + 1] > 2).sum())
-                    m = int(min(t, _fewest(n) + common))
-                    new = n > 0 and int(name[i]) not in met
-                    met.add(int(name[i]))
-                    matches.append(m)
-                    prefixes.append(value[b:b + n - t + m].view(np.int64) if new else value[:0].view(np.int64))
-                sizes.append(count)
-                classes.append(name)
-            offsets = np.cumsum([0, *map(len, prefixes)])
-            flat = np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64)
-            yield pa.record_batch([rows["doc_id"], pa.array(np.concatenate(sizes) if sizes else [], pa.int64()),
-                                   pa.array(np.concatenate(classes) if classes else [], pa.int64()), pa.array(matches, pa.int32()),
-                                   pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int64()))],
-                                  ["doc_id", "n_shingles", "class", "matches", "prefix"])
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        sign, "doc_id long, n_shingles long, class long, matches int, prefix array<long>")
-
-
-def _candidate_groups(signed: DataFrame) -> DataFrame:
-    """(node, component): documents that may have partners, in groups that no link leaves."""
-    token, doc = Window.partitionBy("token"), Window.partitionBy("doc")
-    # A partner has 80 % of the shingles at least, so its own prefix allows for this many matches.
-    least = (F.floor((PERCENT * F.col("n_shingles") + 99) / 100 / MATCH_PART) + 1).cast("int")
-    rows = signed.select(F.col("doc_id").alias("doc"), "matches", least.alias("partner"), F.explode("prefix").alias("token"))
-    shared = rows.select("token", "doc", "partner", F.min("doc").over(token).alias("low"), F.max("doc").over(token).alias("high"),
-                         F.count("*").over(token).alias("holders"), F.min("matches").over(token).alias("least")).where("low <> high")
-    common = F.col("holders") > COMMON
-    counted = shared.select("token", "doc", common.alias("common"), F.count("*").over(doc).alias("n_shared"),
-                            F.sum(common.cast("int")).over(doc).alias("n_common"), F.greatest("partner", F.min("least").over(doc)).alias("m"))
-    # A partner shares m shingles at least, so one that isn't common is among them where fewer than m are.
-    kept = counted.where("n_shared >= m and (not common or n_common >= m)")
-    return components(kept.select(F.col("doc").alias("a"), F.min("doc").over(token).alias("b")))
+            ids = rows["doc_id"].to_numpy(zero_copy_only=False)
+            for first, value, count in _sets(rows["text"]):
+                fresh = np.array([n > 0 and not (c in met or met.add(c)) for c, n in zip(_names(value, count).tolist(), count)], bool)
+                length = np.where(fresh, count - (-(-PERCENT * count // 100)) + 1 + count // MATCH_PART, 0)
+                place = np.arange(len(value)) - np.repeat(np.cumsum(count) - count, count)
+                kept = place < np.repeat(np.minimum(length, count), count)
+                yield pa.record_batch([pa.array(np.repeat(ids[first:first + len(count)], count)[kept], pa.int64()), pa.array(_short(value[kept]))], ["doc", "shingle"])
+
+    known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return known.mapInArrow(cut, "doc long, shingle long")
+
+
+def _short(value: np.ndarray) -> np.ndarray:
+    """48 bits of each hash: they shuffle in less space, and a chance match only adds a candidate."""
+    return (value & np.uint64(0xFFFFFFFFFFFF)).view(np.int64)
+
+
+def _shared(rows: DataFrame, sizes: DataFrame, matches: Column) -> DataFrame:
+    """(doc, shingle) of the documents with `matches` shared shingles at least: the rarest, of which a partner has one.
+
+    rows: doc, shingle; sizes: doc, n.
+    """
+    shingle, doc = Window.partitionBy("shingle"), Window.partitionBy("doc")
+    several = rows.select("doc", "shingle", F.min("doc").over(shingle).alias("low"), F.max("doc").over(shingle).alias("high"),
+                          F.count("*").over(shingle).alias("holders")).where("low <> high")
+    counted = several.select("doc", "shingle", F.count("*").over(doc).alias("n_shared"), F.row_number().over(doc.orderBy("holders", "shingle")).alias("place"))
+    return counted.join(sizes, "doc").where(F.col("place") <= F.col("n_shared") - matches + 1).select("doc", "shingle")
 
 
 def _link_block(block: pd.DataFrame) -> pd.DataFrame:
@@ -136,8 +132,8 @@ def _link_block(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": ids, "b": ids[group]})[group != np.arange(k)]
 
 
-def _compare(docs: DataFrame, placed: DataFrame) -> DataFrame:
-    """Links within each place; placed: doc, place."""
+def _load_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(doc, shingles): the whole sets of the wanted documents, as packed 64-bit numbers."""
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -145,21 +141,36 @@ def _compare(docs: DataFrame, placed: DataFrame) -> DataFrame:
             for _, value, count in _sets(rows["text"]):
                 cuts = np.r_[0, np.cumsum(count)]
                 out += [value[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
-            yield pa.record_batch([rows["doc"], rows["places"], pa.array(out, pa.binary())], ["doc", "places", "shingles"])
+            yield pa.record_batch([rows["doc"], pa.array(out, pa.binary())], ["doc", "shingles"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string").alias("text")).join(wanted.select("doc"), "doc", "left_semi")
+    return texts.mapInArrow(load, "doc long, shingles binary")
+
 
-    wanted = placed.groupBy("doc").agg(F.collect_set("place").alias("places"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string").alias("text")).join(wanted, "doc")
-    sets = texts.select("doc", "places", "text").mapInArrow(load, "doc long, places array<string>, shingles binary")
-    return stored(sets.select("doc", F.explode("places").alias("place"), "shingles").groupBy("place").applyInPandas(_link_block, "a long, b long"), "near-links")
+def _unpack(sets: DataFrame) -> DataFrame:
+    """(doc, shingle) of whole sets."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            packed = rows["shingles"].to_pylist()
+            owner = np.repeat(rows["doc"].to_numpy(), [len(p) // 8 for p in packed])
+            yield pa.record_batch([pa.array(owner), pa.array(_short(np.frombuffer(b"".join(packed), np.uint64)))], ["doc", "shingle"])
+
+    return sets.mapInArrow(unpack, "doc long, shingle long")
+
+
+def _compare(sets: DataFrame, placed: DataFrame) -> DataFrame:
+    """Links within each place; placed: doc, place."""
+    return stored(sets.join(placed, "doc").select("doc", "place", "shingles").groupBy("place").applyInPandas(_link_block, "a long, b long"), "near-links")
 
 
-def _links(docs: DataFrame, members: DataFrame) -> DataFrame:
+def _links(sets: DataFrame, members: DataFrame) -> DataFrame:
     """(a, b): links that connect all similar documents of each group; members: doc, group, n_shingles."""
     sizes = members.groupBy("group").agg(F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCS)).cast("int").alias("blocks"))
     placed = stored(members.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")), "blocks")
     # The first block of a large group meets each of the others; most documents find their group there.
     to = F.when((F.col("block") == 0) & (F.col("blocks") > 1), F.sequence(F.lit(1), F.col("blocks") - 1)).otherwise(F.array("block"))
-    links = _compare(docs, placed.select("doc", F.explode(F.transform(to, lambda b: F.concat_ws("-", F.col("group"), b))).alias("place")))
+    links = _compare(sets, placed.select("doc", F.explode(F.transform(to, lambda b: F.concat_ws("-", F.col("group"), b))).alias("place")))
     large = placed.where("blocks > 2")
     if large.isEmpty():
         return links
@@ -172,7 +183,7 @@ def _links(docs: DataFrame, members: DataFrame) -> DataFrame:
     part, every_part, every_block = F.pmod(F.xxhash64("doc", F.lit(1)), "parts").cast("int"), F.sequence(F.lit(0), F.col("parts") - 1), F.sequence(F.lit(0), F.col("blocks") - 1)
     queries = apart.join(parts, "group").select("doc", "group", part.alias("part"), F.explode(every_block).alias("block"))
     others = large.join(parts, "group").select("doc", "group", F.explode(every_part).alias("part"), "block")
-    return links.unionByName(_compare(docs, queries.unionByName(others).select("doc", F.concat_ws("-", "group", "part", "block").alias("place"))))
+    return links.unionByName(_compare(sets, queries.unionByName(others).select("doc", F.concat_ws("-", "group", "part", "block").alias("place"))))
 
 
 def group_near_copies(docs: DataFrame) -> DataFrame:
@@ -184,15 +195,24 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     keep their number; a row without an id is its own group, shown as null.
     Other columns are ignored.
     """
-    signed = stored(_signatures(docs), "shingle-prefixes")
-    known = signed.where("n_shingles > 0 and doc_id is not null")
-    firsts = stored(known.groupBy("class").agg(F.min("doc_id").alias("first")), "shingle-classes")
-    groups = _candidate_groups(known.select("doc_id", "n_shingles", "matches", "prefix"))
-    members = (known.select("doc_id", "class", "n_shingles").join(groups, F.col("doc_id") == F.col("node")).join(firsts, "class")
-               .groupBy("first").agg(F.min("component").alias("group"), F.first("n_shingles").alias("n_shingles")).withColumnRenamed("first", "doc"))
-    linked = components(_links(docs, stored(members, "candidates")))
-    found = firsts.join(linked, F.col("first") == F.col("node"), "left").select("class", F.coalesce("component", "first").alias("component"))
-    return signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("class")).alias("class")).join(found, "class", "left").select(
+    classes = stored(_classes(docs), "shingle-classes")
+    known = classes.where("n_shingles > 0 and doc_id is not null")
+    firsts = stored(known.groupBy("class").agg(F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n")), "shingle-sets")
+
+    # A partner has 80 % of the shingles at least, and its own prefix allows for matches by that size.
+    n = F.col("n")
+    sizes = known.groupBy(F.col("doc_id").alias("doc")).agg(F.min("n_shingles").alias("n"))
+    costly = _shared(_first_prefixes(docs), sizes, F.floor(F.ceil(n * PERCENT / 100) / MATCH_PART) + 1).select("doc").distinct()
+    costly = stored(known.join(costly, known["doc_id"] == costly["doc"], "left_semi").select("class").distinct().join(firsts, "class").select("doc", "n"), "candidates")
+
+    sets = stored(_load_sets(docs, costly), "whole-sets")
+    near = _shared(_unpack(sets), costly, F.ceil(n * PERCENT / 100))
+    groups = components(near.select(F.col("doc").alias("a"), F.min("doc").over(Window.partitionBy("shingle")).alias("b")))
+    members = groups.join(costly, F.col("node") == F.col("doc")).select("doc", F.col("component").alias("group"), F.col("n").alias("n_shingles"))
+    linked = components(_links(sets, members))
+
+    found = firsts.join(linked, F.col("doc") == F.col("node"), "left").select("class", F.coalesce("component", "doc").alias("component"))
+    return classes.withColumn("class", F.when(F.col("n_shingles") > 0, F.col("class"))).join(found, "class", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
 
 
