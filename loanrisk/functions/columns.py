@@ -107,14 +107,6 @@ def sanitize_name(c: Column) -> Column:
     return F.regexp_replace(s, "^_|_$", "")
 
 
-def sanitize_name_py(name: str) -> str:
-    """The same rule as `sanitize_name`, for names known on the driver."""
-    import re
-
-    s = re.sub(r"[\s\x1c-\x1f,:/\\-]+", "_", name)
-    s = re.sub(r"_+", "_", s)
-    return s.strip("_")
-
 
 def normalize_route(path: Column) -> Column:
     """Route template of a raw request path.
@@ -133,10 +125,3 @@ MONITORED_ROUTES = ["/lookup/{sk_id}", "/model-info", "/predict", "/reference"]
 
 def is_monitored(route: Column) -> Column:
     return F.coalesce(route.isin(*MONITORED_ROUTES), F.lit(False))
-
-
-def all_of(conds: Iterable[Column]) -> Column:
-    out = None
-    for c in conds:
-        out = c if out is None else out & c
-    return out if out is not None else F.lit(True)

@@ -64,15 +64,6 @@ def ordinal_columns(mapping: dict[str, dict[str, int]], columns: Sequence[str],
     ]
 
 
-def one_hot_columns(mapping: dict[str, Sequence[str]], null_as: str = "nan") -> list[Column]:
-    """0/1 indicator columns `{column}_{value}`; NULL is its own `nan` category."""
-    out = []
-    for c, values in mapping.items():
-        for v in values:
-            out.append(F.coalesce(col(c), F.lit(null_as)).eqNullSafe(F.lit(v))
-                       .cast("double").alias(f"{c}_{v}"))
-    return out
-
 
 def string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]

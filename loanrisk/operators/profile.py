@@ -20,8 +20,6 @@ from loanrisk.operators.ordered import exact_quantiles, positions, value_counts
 INTEGRAL = {"bigint", "int", "smallint", "tinyint"}
 NUMERIC = INTEGRAL | {"double", "float"}
 MAX_CATEGORICAL_DISTINCT = 10
-# Bandwidths beyond which a Gaussian kernel term is dropped (exp(-50) ~ 2e-22).
-KERNEL_REACH = 10.0
 APPLICATION_DICTIONARY_TABLE = "application_{train|test}.csv"
 
 
@@ -155,25 +153,14 @@ def feature_density(df: DataFrame, features: Sequence[str], group: str = "popula
              .withColumn("_h", F.col("_sd") * F.pow(F.col("_rows").cast("double"), F.lit(-0.2))))
     vc = value_counts(long, [group, "feature"], "x")
     step = (F.col("_max") - F.col("_min")) / F.lit(float(points - 1))
-    # A value only reaches grid points within KERNEL_REACH bandwidths; beyond that its
-    # kernel is below 1e-22 of its peak.  Every grid point also gets one zero term so
-    # that all of them are present.
-    reach = F.lit(KERNEL_REACH) * F.col("_h")
-    lo = F.greatest(F.ceil((F.col("x") - reach - F.col("_min")) / step), F.lit(0))
-    hi = F.least(F.floor((F.col("x") + reach - F.col("_min")) / step), F.lit(points - 1))
-    near = F.when(lo <= hi, F.sequence(lo.cast("int"), hi.cast("int"))).otherwise(F.array().cast("array<int>"))
-    expanded = vc.join(stats, [group, "feature"]).withColumn("_j", F.explode(near))
+    expanded = vc.join(stats, [group, "feature"]).withColumn("_j", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
     grid = F.col("_min") + F.col("_j") * step
     z = (grid - F.col("x")) / F.col("_h")
     norm = 1.0 / math.sqrt(2.0 * math.pi)
     terms = expanded.select(group, "feature", F.col("_j").cast("int").alias("point_index"),
-                            "_rows", "_h", "_min", "_max",
+                            "_rows", "_h", grid.alias("_g"),
                             (F.lit(norm) * F.exp(F.lit(-0.5) * z * z) * F.col("_n")).alias("_k"))
-    zeros = stats.select(group, "feature", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_index"),
-                         "_rows", "_h", "_min", "_max", F.lit(0.0).alias("_k"))
-    contrib = terms.unionByName(zeros).withColumn(
-        "_g", F.col("_min") + F.col("point_index") * (F.col("_max") - F.col("_min")) / F.lit(float(points - 1)))
-    return (contrib.groupBy(group, "feature", "point_index")
+    return (terms.groupBy(group, "feature", "point_index")
             .agg(F.first("_g").alias("x"), F.sum("_k").alias("_s"), F.first("_rows").alias("_rows"),
                  F.first("_h").alias("_h"))
             .select(group, "feature", "point_index", "x",

@@ -40,12 +40,22 @@ GENDERS = ["M", "F"]
 BODY_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n in FIELD_NAMES])
 
 
+# A decimal number as JSON writes it; text may also have a leading plus sign or no digit before the point.
+NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def parse_body(body: Column) -> Column:
-    return F.from_json(body, BODY_SCHEMA)
+    """The body's fields as text; NULL unless the whole body is one JSON value.
+
+    Spark's parser stops at the end of the first value, so the body is read as
+    the only element of an array: anything after it then breaks the array.
+    """
+    whole = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(BODY_SCHEMA), {"allowSingleQuotes": "false"})
+    return F.when(F.size(whole) == 1, F.get(whole, F.lit(0)))
 
 
 def _finite_number(raw: Column) -> Column:
-    v = raw.try_cast("double")
+    v = F.when(raw.rlike(NUMBER), raw.try_cast("double"))
     return F.when(~F.isnan(v) & (F.abs(v) != F.lit(POS_INF)), v)
 
 
@@ -84,7 +94,7 @@ def field_checks(parsed: Column, name: str) -> tuple[Column, Column]:
 def checked_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     """Requests with `valid`, sorted distinct `violations` and the 20 typed fields (NULL if invalid)."""
     parsed = parse_body(F.col(body))
-    is_object = F.json_object_keys(F.col(body)).isNotNull()
+    is_object = F.json_object_keys(F.col(body)).isNotNull() & parsed.isNotNull()
     typed, problems = [], []
     for name in FIELD_NAMES:
         value, issues = field_checks(F.col("_p"), name)

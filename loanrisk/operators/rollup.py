@@ -82,34 +82,6 @@ def segment_columns(spec: Spec, segments: dict[str, Column],
     return out
 
 
-def segment_struct_columns(spec: Spec, segments: dict[str, Column],
-                           clear_nonfinite: bool = False) -> list[Column]:
-    """Per segment and column, one struct of the statistics; NULL for an empty segment."""
-    out: list[Column] = []
-    for seg, cond in segments.items():
-        for name, stats in spec:
-            fields = []
-            for stat in stats:
-                e = stat_expr(col(name), stat, cond)
-                if clear_nonfinite and stat in DOUBLE_STATS:
-                    e = finite_or_null(e)
-                fields.append(e.alias(stat))
-            out.append(F.when(F.count_if(cond) > 0, F.struct(*fields)).alias(f"{seg}_{name}"))
-    return out
-
-
-def struct_columns(spec: Spec, prefix: str = "", clear_nonfinite: bool = False) -> list[Column]:
-    """Per column, one struct of its statistics named `{prefix}{column}`."""
-    out = []
-    for name, stats in spec:
-        fields = []
-        for stat in stats:
-            e = stat_expr(col(name), stat)
-            if clear_nonfinite and stat in DOUBLE_STATS:
-                e = finite_or_null(e)
-            fields.append(e.alias(stat))
-        out.append(F.struct(*fields).alias(f"{prefix}{name}"))
-    return out
 
 
 def null_label(c: Column, label: str = "nan") -> Column:

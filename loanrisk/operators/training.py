@@ -31,8 +31,10 @@ GBT_PRESETS: dict[str, dict] = {
                     featureSubsetStrategy="0.8", weights=None),
     "weighted": dict(maxIter=100, stepSize=0.08, maxDepth=6, weights="positive11_5"),
     "early_stop": dict(maxIter=1000, stepSize=0.05, maxDepth=6, weights="balanced",
-                       validation_share=0.2, validationTol=0.0),
+                       validation_share=0.2, patience=50),
 }
+# Rows of a fitting table that one task handles at least.
+FIT_PARTITION_ROWS = 100_000
 FOREST_PARAMS = dict(numTrees=300, maxDepth=8, minInstancesPerNode=10, featureSubsetStrategy="sqrt",
                      subsamplingRate=0.7, impurity="gini")
 LOGISTIC_PARAMS = dict(maxIter=150, tol=1e-3, elasticNetParam=0.0, standardization=False)
@@ -96,13 +98,31 @@ def fit_boosted_trees(train: DataFrame, preset: str = "shallow", seed: int = 42,
     scheme = params.pop("weights", None)
     share = params.pop("validation_share", None)
     data, wcol = _weighted(train, scheme, label)
+    patience = params.pop("patience", None)
+    # every round starts a few small jobs, whose cost is their number of tasks
+    data = data.coalesce(data.count() // FIT_PARTITION_ROWS + 1)
     gbt = GBTClassifier(featuresCol=features_col, labelCol=label, seed=seed, **params)
     if wcol:
         gbt.setWeightCol(wcol)
-    if share:
-        data = data.withColumn("_val", (seeded_hash(F.col(key), seed + 1) % 1000) < int(share * 1000))
-        gbt.setValidationIndicatorCol("_val")
-    return gbt.fit(data)
+    if not share:
+        return gbt.fit(data)
+    held_out = (seeded_hash(F.col(key), seed + 1) % 1000) < int(share * 1000)
+    fitted, checked = data.where(~held_out), data.where(held_out)
+    model = gbt.fit(fitted)
+    best = best_round(model.evaluateEachIteration(checked), patience)
+    # the same seed grows the same first trees again
+    return model if best == model.getNumTrees else gbt.setMaxIter(best).fit(fitted)
+
+
+def best_round(losses: Sequence[float], patience: int) -> int:
+    """The round with the least loss (from 1), looking on until `patience` rounds bring no gain."""
+    best = 0
+    for i, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = i
+        elif i - best >= patience:
+            break
+    return best + 1
 
 
 def fit_random_forest(train: DataFrame, seed: int = 42, features_col: str = "vec", label: str = "label",

@@ -27,11 +27,6 @@ from loanrisk.sources.tables import read_tables
 
 KEY = fx.KEY
 PARALLEL_FITS = 4
-# Boosting rounds used by the registered jobs that fit many models (folds,
-# seeds, subset sizes, search candidates).  Spark runs a few jobs per round,
-# so the presets' hundreds of rounds times dozens of fits are kept for
-# explicit calls; every other preset parameter is unchanged.
-MULTI_FIT_ROUNDS = 10
 
 
 def parallel(tasks: Sequence[Callable[[], object]], workers: int = PARALLEL_FITS) -> list:
@@ -151,9 +146,9 @@ def cross_validate(spark: SparkSession, data: DataFrame, family: str = "gbt", k:
 
 
 def run_cross_validate(spark: SparkSession, root: str, family: str = "gbt",
-                       rounds: int = MULTI_FIT_ROUNDS) -> DataFrame:
+                       rounds: int | None = None) -> DataFrame:
     data = _vectors(stored_matrix(spark, root))
-    params = {"maxIter": rounds} if family == "gbt" else {}
+    params = {"maxIter": rounds} if rounds and family == "gbt" else {}
     cv = cross_validate(spark, data, family, **params)
     run_id = uuid.uuid4().hex
     records = cv.select(F.lit(run_id).alias("run_id"), F.concat(F.lit("fold_"), F.col("fold").cast("string"))

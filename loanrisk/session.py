@@ -35,13 +35,3 @@ def shared_dir(spark: SparkSession, name: str) -> str:
         base = tempfile.mkdtemp(prefix="loanrisk-")
         spark.sparkContext.setCheckpointDir(base)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make `DataFrame.checkpoint()` usable, keeping a configured shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        base = _checkpoint_base(spark)
-        if base:
-            spark.sparkContext.setCheckpointDir(base)
-        else:
-            shared_dir(spark, "checkpoint")

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_rows_equal
-from loanrisk.functions.columns import sanitize_name_py
 from loanrisk.plans import feature_jobs as fj
 from loanrisk.plans import features as fx
 from loanrisk.sources.tables import SCHEMAS, conform
@@ -63,7 +62,6 @@ def test_application_cleaning(spark):
     ("X_Regional / Local", "X_Regional_Local"), ("a,b:c\\d-e", "a_b_c_d_e"),
 ])
 def test_sanitize_names(spark, raw, clean):
-    assert sanitize_name_py(raw) == clean
     got = spark.createDataFrame([(raw,)], "n string").select(fx.sanitize_name(F.col("n"))).first()[0]
     assert got == clean
 

@@ -93,7 +93,7 @@ def test_density_matches_brute_force_kernel_sum(spark):
         grid = np.linspace(xs.min(), xs.max(), 200)
         dens = np.exp(-0.5 * ((grid[:, None] - xs[None, :]) / h) ** 2).sum(1) / (len(xs) * h * math.sqrt(2 * math.pi))
         for j in range(200):
-            assert got[(pop, j)] == pytest.approx(dens[j], rel=1e-9, abs=1e-15)
+            assert got[(pop, j)] == pytest.approx(dens[j], rel=1e-9, abs=0)
 
 
 def test_feature_table_drift_covers_every_feature(spark, data_root):

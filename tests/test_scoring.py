@@ -89,3 +89,11 @@ def test_onnx_scoring_matches_direct_session(spark):
         x = np.array([[a, b]] * 3, dtype=np.float32)
         expect = sess.run(["probabilities"], {"float_input": x})[0][0][1]
         assert got[i] == pytest.approx(expect, rel=1e-6)
+
+
+def test_best_round_looks_past_a_plateau():
+    from loanrisk.operators.training import best_round
+
+    losses = [1.0, 0.9] + [0.95] * 30 + [0.8] + [0.85] * 60 + [0.1]
+    assert best_round(losses, patience=50) == 33
+    assert best_round(losses, patience=20) == 2

@@ -78,3 +78,26 @@ def test_jsonl_keeps_microseconds(spark, tmp_path):
     df = spark.createDataFrame([("a", ts)], "k string, t timestamp")
     files.append_jsonl(df, path)
     assert files.read_jsonl(spark, path, df.schema).first()["t"] == ts
+
+
+def test_csv_keeps_padding_and_finds_columns_by_name(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from loanrisk.sources import files
+
+    df = spark.createDataFrame([(" C ", " ", 1), (" NA ", None, None)], "a string, b string, n int")
+    files.write_csv(df.select("n", "b", "a"), str(tmp_path / "padded"))
+    back = files.read_csv(spark, str(tmp_path / "padded"), T.StructType(list(df.schema)))
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_csv_lists_are_readable_elsewhere(spark, tmp_path):
+    import csv
+    import json
+
+    from loanrisk.sources import files
+
+    files.write_csv(spark.createDataFrame([(["x", 'y"z'],)], "names array<string>"), str(tmp_path / "lists"))
+    part = next((tmp_path / "lists").glob("part-*"))
+    with open(part, newline="") as f:
+        assert json.loads(list(csv.DictReader(f))[0]["names"]) == ["x", 'y"z']
