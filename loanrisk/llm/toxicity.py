@@ -20,7 +20,7 @@ from loanrisk.llm import labelled
 from loanrisk.llm.bytehash import Batch, pieces, shingles, word_bytes
 
 #: Labelled texts of each class that are read to fit the model.
-TEXTS_PER_CLASS = 4000
+TEXTS_PER_CLASS = 2500
 CHAIN_WORDS = 64
 #: Chains with toxic words that the field is fitted on, about; twice as many others join them.
 FIT_CHAINS = 2000
@@ -96,36 +96,41 @@ def _distinct(texts: list[str], toxic: np.ndarray) -> tuple[list[str], np.ndarra
 def fit(texts: list[str], toxic: np.ndarray, steps: int = 60) -> dict:
     """Fit the field and the document curve. Words are labelled by how their forms divide the toxic texts from the others."""
     texts, toxic = _distinct(texts, toxic)
-    keys, owner = [], []
-    for first, batch in pieces(pa.array(texts, pa.string()), lower=True):
-        _, _, text, found = _words(batch)
-        keys.append(found)
-        owner.append(text + first)
-    keys = np.concatenate(keys, 1) if keys else np.zeros((1 + len(_STEMS), 0), np.uint64)
-    owner = np.concatenate(owner) if owner else np.zeros(0, np.int64)
-    slots = (keys & np.uint64(_SLOTS - 1)).astype(np.int64)
-    seen = np.unique(slots * max(len(texts), 1) + owner)  # each form once a text
-    form, text = seen // max(len(texts), 1), seen % max(len(texts), 1)
-    bad, good = (np.bincount(form[toxic[text] == k], minlength=_SLOTS) for k in (1, 0))
+    column = pa.array(texts, pa.string())
+    counts, chains = np.zeros((2, _SLOTS)), 0
+    for first, batch in pieces(column, lower=True):
+        _, _, text, keys = _words(batch)
+        seen = np.unique((keys & np.uint64(_SLOTS - 1)).astype(np.int64) * len(batch) + text)  # each form once a text
+        for k in (0, 1):
+            counts[k] += np.bincount(seen[toxic[first + seen % len(batch)] == k] // len(batch), minlength=_SLOTS)
+        chains += _chains(text)[2]
+    good, bad = counts
     odds = (bad / max(toxic.sum(), 1)) / ((good + 0.5) / max((1 - toxic).sum(), 1))
     seeds = (bad >= SEED_TEXTS) & (odds >= SEED_RATIO)
     seeds[0] = False
-    tag = seeds[slots].any(0) & (toxic[owner] == 1)
-
-    row, column, chains = _chains(owner)
-    used = np.unique(row[tag]) if tag.any() else np.zeros(0, np.int64)
-    plain = np.setdiff1d(np.arange(chains), used)
-    used = used[:: len(used) // FIT_CHAINS + 1]
-    used = np.sort(np.r_[used, plain[:: len(plain) // (2 * FIT_CHAINS) + 1]])
-    stay = np.zeros((2, 2))
-    bias = -3.0
-    place = np.full(chains, -1)
-    place[used] = np.arange(len(used))
-    inside = place[row] >= 0 if chains else np.zeros(0, bool)
-    r, c, y = place[row[inside]], column[inside], tag[inside].astype(float)
-    names, s = np.unique(slots[:, inside], return_inverse=True)
+
+    chosen, taken, met = [], 0, 0
+    for first, batch in pieces(column, lower=True):
+        _, _, text, keys = _words(batch)
+        slots = (keys & np.uint64(_SLOTS - 1)).astype(np.int64)
+        tag = seeds[slots].any(0) & (toxic[first + text] == 1)
+        row, place, n = _chains(text)
+        use = (np.arange(met, met + n) % (chains // (2 * FIT_CHAINS) + 1)) == 0
+        met += n
+        marked = np.unique(row[tag])
+        use[marked[:max(0, 2 * FIT_CHAINS - taken)]] = True
+        taken += len(marked)
+        if use.any():
+            number, inside = np.cumsum(use) - 1, use[row]
+            chosen.append((number[row[inside]], place[inside], tag[inside], slots[:, inside], int(use.sum())))
+    offsets = np.cumsum([0] + [c[4] for c in chosen])
+    r = np.concatenate([c[0] + o for c, o in zip(chosen, offsets)]) if chosen else np.zeros(0, np.int64)
+    c, tag = (np.concatenate([x[i] for x in chosen]) if chosen else np.zeros(0, np.int64) for i in (1, 2))
+    slots = np.concatenate([x[3] for x in chosen], 1) if chosen else np.zeros((1 + len(_STEMS), 0), np.int64)
+    y, stay, bias = tag.astype(float), np.zeros((2, 2)), -3.0
+    names, s = np.unique(slots, return_inverse=True)
     s = s.reshape(len(slots), -1)
-    filled, truth = np.zeros((len(used), CHAIN_WORDS), bool), np.zeros((len(used), CHAIN_WORDS), int)
+    filled, truth = np.zeros((offsets[-1], CHAIN_WORDS), bool), np.zeros((offsets[-1], CHAIN_WORDS), int)
     filled[r, c], truth[r, c] = True, y
     linked = filled[:, 1:]
     changes = np.array([[((truth[:, :-1] == a) & (truth[:, 1:] == b) & linked).sum() for b in (0, 1)] for a in (0, 1)], float)
