@@ -8,6 +8,9 @@ hash set, and a hit counts only when the words themselves agree.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,12 +31,9 @@ def words_of(text: Column) -> Column:
 
 
 def _key(hashes: Column, first: Column, length: int) -> Column:
-    """A mix of up to five words of the window that starts at `first` (0-based)."""
+    """A mix of up to five words of the window that starts at `first` (0-based). Each hash stands in it once, as it is worked out at every word."""
     offsets = sorted({round(i * (length - 1) / 4) for i in range(5)})
-    key = F.lit(0).cast("long")
-    for offset in offsets:
-        key = F.shiftleft(key, 7).bitwiseXOR(F.shiftrightunsigned(key, 57)).bitwiseXOR(F.get(hashes, first + offset))
-    return key
+    return reduce(Column.bitwiseXOR, [F.shiftrightunsigned(F.get(hashes, first + offset), 7 * i) for i, offset in enumerate(offsets)])
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
@@ -78,19 +78,16 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     words = docs.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), words_of(F.col("text")).alias("words"))
     hashed = words.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
-
-    def candidates(n: int) -> Column:
-        starts = F.when(F.size("hashes") >= n, F.sequence(F.lit(0), F.size("hashes") - n)).otherwise(F.array().cast("array<int>"))
-        kept = F.filter(starts, lambda i: passes(_key(F.col("hashes"), i, n)))
-        return F.transform(kept, lambda i: F.struct(i.alias("at"), F.lit(n).alias("length"), _key(F.col("hashes"), i, n).alias("key"),
-                                                    F.slice("words", i + 1, n).alias("window")))
-
-    found = [candidates(n) for n in sorted(lengths)]
-    none = F.array().cast("array<struct<at: int, length: int, key: bigint, window: array<string>>>")
-    places = hashed.select("doc_id", "row", F.size("words").alias("n_words"), F.explode_outer(F.concat(none, *found)).alias("place")).select(
-        "doc_id", "row", "n_words", "place.*")
-
-    hits = places.join(F.broadcast(windows) if small else windows, ["length", "key", "window"], "left")
+    # One row per word, and one at -1 for the document itself. Rows keep the test at each word inside generated code; few pass it.
+    at = F.col("at")
+    places = hashed.select("*", F.explode(F.sequence(F.lit(-1), F.size("words") - 1)).alias("at"))
+    fits = {n: (at >= 0) & (at + n <= F.size("words")) & passes(_key(F.col("hashes"), at, n)) for n in sorted(lengths)}
+    found = places.where(reduce(or_, fits.values(), at < 0))
+    sized = found.select("*", F.explode(F.array(F.when(at < 0, 0), *(F.when(fit, n) for n, fit in fits.items()))).alias("length")).where("length is not null")
+    candidates = sized.select("doc_id", "row", F.size("words").alias("n_words"), "at", "length", F.slice("words", F.greatest(at + 1, F.lit(1)), F.col("length")).alias("window"))
+
+    known = windows.select("length", "window", "item_id")
+    hits = candidates.join(F.broadcast(known) if small else known, ["length", "window"], "left")
     per_doc = hits.groupBy("row", "doc_id", "n_words").agg(
         F.collect_set(F.when(F.col("item_id").isNotNull(), F.struct("at", "length"))).alias("spans"), F.collect_set("item_id").alias("items"))
     covered = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["at"], s["at"] + s["length"] - 1))))
