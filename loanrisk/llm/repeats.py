@@ -5,8 +5,11 @@ sorting by bucket pointers.  A string's first bucket is the least identifier
 among its 18-byte grams; neighbouring strings mostly share it, and only such runs
 are shuffled.  Runs in buckets that several documents reach are refined by the
 identifiers of the grams at later offsets, for the whole run at once.  Only where
-a bucket then holds different runs are their single strings refined, by the
-identifiers already found at offsets 0, 16 and 32.
+different runs of a bucket also share what precedes or follows the common gram
+are their single strings refined, by the identifiers at offsets 0, 16 and 32.
+
+The refined runs are stored.  After that, the texts meet runs and ranges in two
+joins on the document, for which Spark shuffles them once.
 """
 
 from __future__ import annotations
@@ -15,16 +18,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanrisk.llm.bytehash import Batch, mix, pieces
-from loanrisk.llm.cutting import cut_ranges
+from loanrisk.llm.cutting import cut_ranges, texts_by_id
 from loanrisk.llm.tables import stored
 
 LENGTH = 50
 _GRAM = 18
 _STEP = (LENGTH - _GRAM) // 2
+#: Bits left out of identifiers that only have to tell apart what meets in one bucket.
+_SPARE = np.uint64(16)
 
 
 def _grams(batch: Batch) -> np.ndarray:
@@ -46,11 +51,7 @@ def _runs(batch: Batch, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nd
     first = np.flatnonzero(border)
     last = np.r_[first[1:], n][:len(first)] - 1
     real = whole[first]
-    return text[first[real]], first[real], last[real], least[first[real]].view(np.int64)
-
-
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string").alias("text"))
+    return text[first[real]], first[real], last[real], (least[first[real]] >> _SPARE).view(np.int64)
 
 
 def _first_buckets(docs: DataFrame) -> DataFrame:
@@ -59,55 +60,91 @@ def _first_buckets(docs: DataFrame) -> DataFrame:
     def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             ids = rows["doc"].to_numpy()
-            for first, batch in pieces(rows["text"]):
+            for first, batch in pieces(rows["body"]):
                 text, _, _, bucket = _runs(batch, _grams(batch))
                 order = np.lexsort((bucket, text))
                 text, bucket = text[order], bucket[order]
                 fresh = np.r_[True, (text[1:] != text[:-1]) | (bucket[1:] != bucket[:-1])] if len(text) else np.zeros(0, bool)
                 yield pa.record_batch([pa.array(ids[first + text[fresh]], pa.int64()), pa.array(bucket[fresh])], ["doc", "bucket"])
 
-    return _texts(docs).mapInArrow(buckets, "doc long, bucket long")
+    return texts_by_id(docs).mapInArrow(buckets, "doc long, bucket long")
+
+
+def _halves(batch: Batch, gram: np.ndarray, begin: np.ndarray, last: np.ndarray, bucket: np.ndarray, run: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What precedes and what follows the bucket's gram in each run, how many strings hold the former, and whether the gram stands there more than once.
+
+    A string that holds the gram also holds the _STEP bytes before it or those after it.
+    """
+    n = last - begin + (LENGTH - _GRAM + 1)
+    at = np.repeat(begin - (np.cumsum(n) - n), n) + np.arange(n.sum())
+    same = (gram[at] >> _SPARE).view(np.int64) == np.repeat(bucket, n)
+    count = np.bincount(np.repeat(np.arange(len(n)), n)[same], minlength=len(n))
+    place = at[same][np.cumsum(count) - count]
+    has_left, has_right = begin <= place - _STEP, last >= place - _STEP
+    left, right = run.copy(), run.copy()  # a half that no string of the run holds meets identical runs only
+    left[has_left] = batch.slice_hash(place[has_left] - _STEP, place[has_left] + _GRAM)
+    right[has_right] = batch.slice_hash(place[has_right], place[has_right] + _GRAM + _STEP)
+    return left, right, np.clip(place - _STEP - begin + 1, 0, last - begin + 1), count > 1
 
 
 def _shared_runs(docs: DataFrame, shared: DataFrame) -> DataFrame:
-    """(doc, begin, strings, bucket, run, text): the runs in shared buckets; run tells different ones apart, text is all their bytes."""
+    """The runs in shared buckets: doc, begin, strings, bucket, run (hash of all its bytes), left, right, lefts, many (see _halves)."""
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             ids, wanted = rows["doc"].to_numpy(), rows["buckets"]
             known, owner = wanted.flatten().to_numpy(), np.repeat(np.arange(len(ids)), wanted.value_lengths().to_numpy())
-            keys = np.sort(mix(known.view(np.uint64) + owner.astype(np.uint64)))
-            for first, batch in pieces(rows["text"]):
-                text, begin, last, bucket = _runs(batch, _grams(batch))
-                key = mix(bucket.view(np.uint64) + (first + text).astype(np.uint64))
+            keys = np.sort(mix(known.view(np.uint64) + mix(owner)))
+            for first, batch in pieces(rows["body"]):
+                gram = _grams(batch)
+                text, begin, last, bucket = _runs(batch, gram)
+                key = mix(bucket.view(np.uint64) + mix(first + text))
                 hit = keys[np.minimum(np.searchsorted(keys, key), len(keys) - 1)] == key
                 text, begin, last, bucket = text[hit], begin[hit], last[hit], bucket[hit]
-                yield pa.record_batch([pa.array(ids[first + text], pa.int64()), pa.array(begin - batch.starts[text], pa.int64()), pa.array(last - begin + 1, pa.int32()),
-                                       pa.array(bucket), pa.array(batch.slice_hash(begin, last + LENGTH).view(np.int64))], ["doc", "begin", "strings", "bucket", "run"])
+                run = batch.slice_hash(begin, last + LENGTH)
+                left, right, lefts, many = _halves(batch, gram, begin, last, bucket, run)
+                yield pa.record_batch([pa.array(ids[first + text], pa.int64()), pa.array(begin - batch.starts[text], pa.int64()), pa.array(last - begin + 1, pa.int32()), pa.array(bucket),
+                                       pa.array((run >> _SPARE).view(np.int64)), *(pa.array((half >> np.uint64(32)).astype(np.uint32).view(np.int32)) for half in (left, right)), pa.array(lefts, pa.int32()), pa.array(many)],
+                                      ["doc", "begin", "strings", "bucket", "run", "left", "right", "lefts", "many"])
 
     own = shared.groupBy("doc").agg(F.collect_list("bucket").alias("buckets"))
-    return _texts(docs).join(own, "doc").select("doc", "text", "buckets").mapInArrow(load, "doc long, begin long, strings int, bucket long, run long")
+    return texts_by_id(docs).join(own, "doc").select("doc", "body", "buckets").mapInArrow(
+        load, "doc long, begin long, strings int, bucket long, run long, left int, right int, lefts int, many boolean")
 
 
-def _single_strings(docs: DataFrame, runs: DataFrame) -> DataFrame:
-    """(doc, begin, string): every string of the runs given as doc, begin, strings."""
+def _ranges_and_strings(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """(doc, begin, end, string, known): known runs (doc, begin, strings, known) as ranges, joined where they touch, and every single string of the others."""
 
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             ids, counts = rows["doc"].to_numpy(), rows["runs"].value_lengths().to_numpy()
             flat, owner = rows["runs"].flatten(), np.repeat(np.arange(len(ids)), counts)
-            begin, strings = flat.field(0).to_numpy(), flat.field(1).to_numpy().astype(np.int64)
-            for first, batch in pieces(rows["text"]):
+            begin, strings, known = (flat.field(i).to_numpy(zero_copy_only=False) for i in range(3))
+            order = np.lexsort((begin, owner))
+            owner, begin, end, known = owner[order], begin[order], (begin + strings)[order], known[order]
+            for first, batch in pieces(rows["body"]):
+                # a repeated id can bring runs of another text, which may be longer
                 mine = (owner >= first) & (owner < first + len(batch))
-                text, n = owner[mine] - first, strings[mine]
-                start = np.repeat(batch.starts[text] + begin[mine] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+                mine[mine] = end[mine] + (LENGTH - 1) <= np.diff(batch.starts)[owner[mine] - first]
+                text, b, e = owner[mine & known], begin[mine & known], end[mine & known]
+                fresh = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (b[1:] > e[:-1])]) if len(b) else np.zeros(0, int)
+                text, b, e = text[fresh], b[fresh], e[np.r_[fresh[1:], len(e)][:len(fresh)] - 1] + (LENGTH - 1)
+                yield _found(ids[text], b, e, mix(mix(ids[text]) + b.astype(np.uint64)), True)
+
+                text, n = owner[mine & ~known] - first, (end - begin)[mine & ~known]
+                start = np.repeat(batch.starts[text] + begin[mine & ~known] - (np.cumsum(n) - n), n) + np.arange(n.sum())
                 gram = [batch.slice_hash(start + i, start + i + _GRAM) for i in (0, _STEP, 2 * _STEP)]
-                string = mix(gram[0] + mix(gram[1] + mix(gram[2])))
                 text = np.repeat(text, n)
-                yield pa.record_batch([pa.array(ids[first + text], pa.int64()), pa.array(start - batch.starts[text], pa.int64()), pa.array(string.view(np.int64))], ["doc", "begin", "string"])
+                start -= batch.starts[text]
+                yield _found(ids[first + text], start, start + LENGTH, mix(gram[0] + mix(gram[1] + mix(gram[2]))), False)
+
+    own = runs.groupBy("doc").agg(F.collect_list(F.struct("begin", "strings", "known")).alias("runs"))
+    return texts_by_id(docs).join(own, "doc").select("doc", "body", "runs").mapInArrow(refine, "doc long, begin long, end long, string long, known boolean")
 
-    own = runs.groupBy("doc").agg(F.collect_list(F.struct("begin", "strings")).alias("runs"))
-    return _texts(docs).join(own, "doc").select("doc", "text", "runs").mapInArrow(refine, "doc long, begin long, string long")
+
+def _found(doc: np.ndarray, begin: np.ndarray, end: np.ndarray, string: np.ndarray, known: bool) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(doc, pa.int64()), pa.array(begin, pa.int64()), pa.array(end, pa.int64()), pa.array(string.view(np.int64)), pa.array(np.full(len(doc), known))],
+                           ["doc", "begin", "end", "string", "known"])
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
@@ -115,12 +152,22 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     bucket = Window.partitionBy("bucket")
     reached = _first_buckets(docs).select("doc", "bucket", F.min("doc").over(bucket).alias("low"), F.max("doc").over(bucket).alias("high"))
     runs = _shared_runs(docs, reached.where("low <> high").select("doc", "bucket"))
-    refined = stored(runs.select("doc", "begin", "strings", (F.min("run").over(bucket) != F.max("run").over(bucket)).alias("mixed"),
-                                 F.min("doc").over(Window.partitionBy("bucket", "run")).alias("first")).where("mixed or first < doc"), "refined-runs")
-    whole = refined.where("first < doc").select("doc", "begin", (F.col("begin") + F.col("strings") + (LENGTH - 1)).alias("end"))
-    # The first document with a run may share single strings of it with other runs of the bucket.
-    single = _single_strings(docs, refined.where("first = doc")).withColumn("first", F.min("doc").over(Window.partitionBy("string")))
-    return whole.unionByName(single.where("first < doc").select("doc", "begin", (F.col("begin") + LENGTH).alias("end")))
+
+    def differ(*keys: str) -> Column:
+        group = Window.partitionBy("bucket", *keys)
+        return F.min("run").over(group) != F.max("run").over(group)
+
+    # The first document with a run may share single strings of it with a different run that has the same half.
+    any_string = F.max("many").over(bucket) & differ()
+    marked = runs.select("doc", "begin", "strings", "lefts", (F.min("doc").over(Window.partitionBy("bucket", "run")) < F.col("doc")).alias("known"),
+                         (any_string | differ("left")).alias("by_left"), (any_string | differ("right")).alias("by_right"))
+    # The last string with a left half may hold the right one too.
+    skipped = F.when(F.col("known") | F.col("by_left"), 0).otherwise(F.greatest(F.col("lefts") - 1, F.lit(0)))
+    until = F.when(F.col("known") | F.col("by_right"), F.col("strings")).otherwise(F.col("lefts"))
+    refined = stored(marked.where("known or by_left or by_right").select("doc", (F.col("begin") + skipped).alias("begin"), (until - skipped).alias("strings"), "known")
+                     .where("strings > 0"), "refined-runs")
+    found = _ranges_and_strings(docs, refined).withColumn("first", F.min("doc").over(Window.partitionBy("string")))
+    return found.where("known or first < doc").select("doc", "begin", "end")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

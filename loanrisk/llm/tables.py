@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loanrisk.session import shared_dir
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -16,9 +17,17 @@ def ascii_lower(text: Column) -> Column:
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the cluster's shared folder and read it back, so that lost executors cost no recomputation."""
-    path = shared_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    """Write a table to the cluster's shared folder and read it back, so that lost executors cost no recomputation.
+
+    The shuffle files behind it are of no more use then and are freed at once.
+    """
+    path, conf = shared_dir(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(_FREE_SHUFFLES)
+    conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
