@@ -2,8 +2,9 @@
 
 The words of a line are put in order of rarity.  Two lines with a Jaccard
 similarity of 0.8 share a word of their prefixes, the rarest fifth of each.
-Lengths and the places of that word rule out most pairs; the rest are verified
-on whole word sets, and a line goes when an earlier one is similar to it.
+Lengths, the places of that word and a parity bitmap of each set rule out most
+pairs; the rest are verified on whole word sets, and a line goes when an earlier
+one is similar to it.
 Everything runs on built-in functions.
 """
 
@@ -20,16 +21,19 @@ PERCENT = 80
 COUNT_CELLS = 1 << 19
 
 
-def _word_set(line: Column) -> Column:
-    """Hashes of the distinct words of a line, A-Z and other letters in lower case."""
-    return F.array_distinct(F.transform(F.array_remove(F.split(F.lower(line), " "), ""), lambda w: F.xxhash64(w)))
-
-
 def _lines(docs: DataFrame) -> DataFrame:
-    """(doc, line_no, words, line): lines with words."""
+    """(doc, line_no, line, words, parity): lines with words, as sorted hashes of the distinct words in lower case, with a hash and a bitmap of that set."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     lines = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    return lines.select("doc", "line_no", _word_set(F.col("line")).alias("words")).where("size(words) > 0")
+    words = F.transform(F.array_remove(F.split(F.lower("line"), " "), ""), lambda w: F.xxhash64(w))
+    # The filter looks at the line, since one on the words would make Spark work them out twice.
+    sets = lines.where(F.trim("line") != "").select("doc", "line_no", F.sort_array(F.array_distinct(words)).alias("words"))
+    return sets.select("doc", "line_no", F.xxhash64("words").alias("line"), "words", _parity(F.col("words")).alias("parity"))
+
+
+def _parity(words: Column) -> Column:
+    """64 bits, each flipped by some of the words: two sets differ in at least as many words as bits."""
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
 
 
 def _rarity(lines: DataFrame) -> Column:
@@ -51,23 +55,22 @@ def _needed(n: Column, m: Column) -> Column:
 
 def similar_lines(docs: DataFrame) -> DataFrame:
     """(doc, line_no): lines to which an earlier one, by doc_id and place, is similar."""
-    lines = _lines(docs)
-    ordered = lines.select(F.struct("doc", "line_no").alias("at"), F.xxhash64(F.sort_array("words")).alias("line"), F.size("words").alias("n"), _rarity(lines).alias("words"))
+    lines = stored(_lines(docs), "line-words")
+    ordered = lines.select("line", "parity", F.size("words").alias("n"), _rarity(lines).alias("words"))
     # Lines with one set of words are one line from here on.
     length = F.col("n") - F.ceil(PERCENT * F.col("n") / 100).cast("int") + 1
-    prefixes = ordered.select("line", "n", F.posexplode(F.slice("words", F.lit(1), length)).alias("place", "word")).groupBy("word", "line", "n", "place").agg(F.lit(1).alias("one"))
+    prefixes = ordered.select("line", "n", "parity", F.posexplode(F.slice("words", F.lit(1), length)).alias("place", "word")).groupBy("word", "line", "n", "place", "parity").agg(F.lit(1).alias("one"))
     prefixes = stored(prefixes.drop("one"), "line-prefixes")
-    a, b = (prefixes.select("word", *(F.col(c).alias(f"{c}_{side}") for c in ("line", "n", "place"))) for side in "ab")
+    a, b = (prefixes.select("word", *(F.col(c).alias(f"{c}_{side}") for c in ("line", "n", "place", "parity"))) for side in "ab")
     left = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
-    pairs = stored(a.join(b, "word").where((F.col("line_a") < F.col("line_b")) & (left >= _needed(F.col("n_a"), F.col("n_b")))).select("line_a", "line_b").distinct(), "line-pairs")
+    needed = _needed(F.col("n_a"), F.col("n_b"))
+    fits = (left >= needed) & (F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= F.col("n_a") + F.col("n_b") - 2 * needed)
+    pairs = stored(a.join(b, "word").where((F.col("line_a") < F.col("line_b")) & fits).select("line_a", "line_b").distinct(), "line-pairs")
 
-    marked = lines.select("doc", "line_no", F.xxhash64(F.sort_array("words")).alias("line"))
+    marked = lines.select("doc", "line_no", "line")
     firsts = stored(marked.groupBy("line").agg(F.min(F.struct("doc", "line_no")).alias("at")), "first-lines")
-    ends = pairs.select(F.col("line_a").alias("line")).unionByName(pairs.select(F.col("line_b").alias("line"))).distinct().join(firsts, "line").select(
-        "line", F.col("at.doc").alias("end_doc"), F.col("at.line_no").alias("end_no"))
-    text = F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), "\n")
-    sets = stored(docs.join(ends, F.col("doc_id") == F.col("end_doc")).select("line", F.struct("end_doc", "end_no").alias("at"), _word_set(F.get(text, F.col("end_no"))).alias("words"))
-                  .where(F.xxhash64(F.sort_array("words")) == F.col("line")).dropDuplicates(["line"]), "line-sets")
+    ends = pairs.select(F.col("line_a").alias("line")).unionByName(pairs.select(F.col("line_b").alias("line"))).distinct().join(firsts, "line")
+    sets = stored(lines.join(ends.select("line", "at", F.col("at.doc").alias("doc"), F.col("at.line_no").alias("line_no")), ["line", "doc", "line_no"]).select("line", "at", "words").dropDuplicates(["line"]), "line-sets")
     a, b = (sets.select(*(F.col(c).alias(f"{c}_{side}") for c in ("line", "at", "words"))) for side in "ab")
     common = F.size(F.array_intersect("words_a", "words_b"))
     similar = pairs.join(a, "line_a").join(b, "line_b").where(100 * common >= PERCENT * (F.size("words_a") + F.size("words_b") - common))
