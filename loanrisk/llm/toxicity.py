@@ -24,9 +24,10 @@ TEXTS_PER_CLASS = 2500
 CHAIN_WORDS = 64
 #: Chains with toxic words that the field is fitted on, about; twice as many others join them.
 FIT_CHAINS = 2000
-#: A word is an example of toxic language when it, or one of its beginnings, is found in this many
-#: toxic texts at least, and this many times as often as in the others.
-SEED_TEXTS, SEED_RATIO = 6, 25.0
+#: A word is an example of toxic language when it, or one of its beginnings, is found this many times as
+#: often in toxic texts as in the others, and a likelihood-ratio test says that this is no accident: 12 is
+#: exceeded by chance once in 2,000 forms.  Few toxic texts among many others need few finds.
+SEED_RATIO, SEED_EVIDENCE = 25.0, 12.0
 #: Word beginnings of these many bytes are features, besides the whole word.
 _STEMS = (4, 5, 6, 8)
 _SLOTS = 1 << 20
@@ -93,6 +94,12 @@ def _distinct(texts: list[str], toxic: np.ndarray) -> tuple[list[str], np.ndarra
     return [texts[i] for i in keep], toxic[keep]
 
 
+def _evidence(bad: np.ndarray, good: np.ndarray, toxic: float, others: float) -> np.ndarray:
+    """Likelihood-ratio statistic of forms found in `bad` of the toxic texts and `good` of the others, against one rate for both."""
+    rate = np.maximum(bad + good, 1) / (toxic + others)
+    return 2 * sum(found * np.log(np.maximum(found, 1) / (rate * texts)) for found, texts in ((bad, toxic), (good, others)))
+
+
 def fit(texts: list[str], toxic: np.ndarray, steps: int = 60) -> dict:
     """Fit the field and the document curve. Words are labelled by how their forms divide the toxic texts from the others."""
     texts, toxic = _distinct(texts, toxic)
@@ -105,8 +112,9 @@ def fit(texts: list[str], toxic: np.ndarray, steps: int = 60) -> dict:
             counts[k] += np.bincount(seen[toxic[first + seen % len(batch)] == k] // len(batch), minlength=_SLOTS)
         chains += _chains(text)[2]
     good, bad = counts
-    odds = (bad / max(toxic.sum(), 1)) / ((good + 0.5) / max((1 - toxic).sum(), 1))
-    seeds = (bad >= SEED_TEXTS) & (odds >= SEED_RATIO)
+    n_toxic, n_others = max(toxic.sum(), 1), max((1 - toxic).sum(), 1)
+    odds = (bad / n_toxic) / ((good + 0.5) / n_others)
+    seeds = (odds >= SEED_RATIO) & (_evidence(bad, good, n_toxic, n_others) >= SEED_EVIDENCE)
     seeds[0] = False
 
     chosen, taken, met = [], 0, 0
