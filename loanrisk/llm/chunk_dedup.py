@@ -2,8 +2,7 @@
 
 A gear hash rolls over the bytes of each text and ends a chunk where its upper
 bits are zero, so an insertion moves the borders near it only.  Of chunks with
-one digest the first stays, by doc_id and place; longer runs of later copies are
-removed.
+one digest the first stays, by doc_id and place; all later copies are removed.
 """
 
 from __future__ import annotations
@@ -21,8 +20,6 @@ from loanrisk.llm.cutting import cut_ranges
 
 #: No chunk but a text's last is shorter; borders come every 32 bytes after that, on average.
 LEAST_CHUNK, BORDER_BITS = 32, 5
-#: Repeated runs that are shorter stay: they are phrases rather than copied passages.
-LEAST_REPEAT = 100
 _GEAR = (mix(np.arange(1000, 1256, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
 
@@ -65,10 +62,10 @@ def chunks(docs: DataFrame) -> DataFrame:
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept (bytes).
 
-    Runs of repeated chunks of LEAST_REPEAT bytes or more go, within a text too.
+    Every repeated chunk goes, within a text too.
     Null and empty texts have no chunks; a row without an id stays whole.
     Identical rows with one id are cut alike; other columns are ignored.
     """
     place = F.struct("doc", "begin")
     repeated = chunks(docs).withColumn("first", F.min(place).over(Window.partitionBy("digest"))).where(F.col("first") < place)
-    return cut_ranges(docs, repeated.select("doc", "begin", "end"), LEAST_REPEAT)
+    return cut_ranges(docs, repeated.select("doc", "begin", "end"))
