@@ -103,6 +103,8 @@ def test_feature_table_drift_covers_every_feature(spark, data_root):
     rows = mj.run_feature_table_drift(spark, root).collect()
     names = [r["feature"] for r in rows]
     assert len(names) == len(set(names)) and "INSTAL_COUNT" in names and "PAYMENT_RATE" in names
+    maps = {n.split(".")[0] for n in names if "." in n}
+    assert maps == {"POS_STATUS_SHARES", "CC_STATUS_SHARES", "BURO_CATEGORY_SHARES", "BURO_STATUS_SHARES", "PREV_CATEGORY_SHARES"}
     for r in rows:
         if r["score"] is None:
             assert r["drifted"] is False
