@@ -25,9 +25,11 @@ def _lines(docs: DataFrame) -> DataFrame:
     """(doc, line_no, line, words, parity): lines with words, as sorted hashes of the distinct words in lower case, with a hash and a bitmap of that set."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     lines = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    words = F.transform(F.array_remove(F.split(F.lower("line"), " "), ""), lambda w: F.xxhash64(w))
+    # white space of any kind parts words; a plain split at spaces is faster than one by a pattern
+    spaced = F.translate("line", "\t\r\f\v", " " * 4)
+    words = F.transform(F.array_remove(F.split(F.lower(spaced), " "), ""), lambda w: F.xxhash64(w))
     # The filter looks at the line, since one on the words would make Spark work them out twice.
-    sets = lines.where(F.trim("line") != "").select("doc", "line_no", F.sort_array(F.array_distinct(words)).alias("words"))
+    sets = lines.where(F.trim(spaced) != "").select("doc", "line_no", F.sort_array(F.array_distinct(words)).alias("words"))
     return sets.select("doc", "line_no", F.xxhash64("words").alias("line"), "words", _parity(F.col("words")).alias("parity"))
 
 
