@@ -21,6 +21,7 @@ from loanrisk.operators import metrics as mt
 from loanrisk.operators import ordered as od
 from loanrisk.operators import split as sp
 from loanrisk.operators import training as tr
+from loanrisk.operators import tree_shap
 from loanrisk.plans import features as fx
 from loanrisk.session import shared_dir
 from loanrisk.sources.tables import read_tables
@@ -320,6 +321,28 @@ def shap_frame(spark: SparkSession, root: str, seed: int = 42, background_rows:
     return linear_attributions(matrix, model_importances(model), tr.vector_names(fx.SERVING_FEATURES), background)
 
 
+def background_sample(matrix: DataFrame, seed: int = 42, rows: int = 100) -> DataFrame:
+    """The reference rows that attributions are measured against, drawn by seed."""
+    labelled = matrix.where(F.col("population") == "reference")
+    return labelled.join(F.broadcast(sp.sample_keys(labelled.select(KEY), rows, KEY, seed)), KEY, "left_semi")  # at most `rows` keys
+
+
+def model_attributions(model, data: DataFrame, background: DataFrame) -> DataFrame:
+    """Shapley values of the 20 serving features for a tree model; a missing flag moves with its feature."""
+    features = fx.SERVING_FEATURES
+    return tree_shap.explain(data, tree_shap.leaves_of(model, [*range(len(features))] * 2), background, features, KEY)
+
+
+def run_tree_shap_values(spark: SparkSession, root: str, seed: int = 42, **fit_params) -> DataFrame:
+    """What each feature adds to every client's risk, by a boosted model (in log-odds) and a forest (in probability)."""
+    data = _vectors(stored_matrix(spark, root))
+    train, background = data.where(F.col("label").isNotNull()), background_sample(data, seed)
+    boosted, forest = parallel([lambda: tr.fit_boosted_trees(train, "shallow", seed, **fit_params), lambda: tr.fit_random_forest(train, seed)])
+    parts = [model_attributions(m, data, background).select(KEY, F.lit(name).alias("model"), "feature", "attribution", "output", "base_value")
+             for name, m in (("boosted", boosted), ("forest", forest))]
+    return parts[0].unionByName(parts[1])
+
+
 def run_shap_values(spark: SparkSession, root: str) -> DataFrame:
     return shap_frame(spark, root)
 
