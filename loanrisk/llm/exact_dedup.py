@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.llm import fuse_filter
-from loanrisk.llm.tables import ascii_lower, stored, without
+from loanrisk.llm.tables import among, ascii_lower, stored, without
 
 #: Distinct digests that one filter holds on average.
 BUCKET_KEYS = 20_000
@@ -98,7 +98,9 @@ def deduplicate(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
 def _same_bytes(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose two texts are the same bytes once A-Z are lower-cased."""
     ends = pairs.select("text_sha256", F.explode(F.array("keep_id", "old_id")).alias("end_id")).where("end_id is not null")
-    texts = docs.join(ends, docs["doc_id"] == ends["end_id"]).select("text_sha256", ascii_lower(F.coalesce("text", F.lit(""))).alias("text"))
+    # few texts have an end among the pairs: the others are left out before the join moves them
+    asked = docs.where(among(F.col("doc_id"), ends.select(F.col("end_id").cast("long"))))
+    texts = asked.join(ends, asked["doc_id"] == ends["end_id"]).select("text_sha256", ascii_lower(F.coalesce("text", F.lit(""))).alias("text"))
     # A repeated id can bring a second text of another digest; that one says nothing of this pair.
     own = texts.where(F.sha2("text", 256) == F.col("text_sha256"))
     differing = own.groupBy("text_sha256").agg(F.min("text").alias("low"), F.max("text").alias("high")).where("low <> high")
@@ -114,7 +116,7 @@ def split_at_middle(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def remove_copies(docs: DataFrame) -> DataFrame:
     """The documents without exact copies: of equal texts, the row with the largest doc_id; all columns stay."""
-    verdicts = deduplicate(*split_at_middle(docs))
+    verdicts = stored(deduplicate(*split_at_middle(docs)), "copy-verdicts")
     left = without(docs, verdicts.where("not kept"))
     repeated = verdicts.where("kept and doc_id is not null").groupBy("doc_id", "text_sha256").count().where("count > 1").select("doc_id").distinct()
     if repeated.isEmpty():

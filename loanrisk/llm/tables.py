@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loanrisk.session import shared_dir
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MARKS = 1 << 22
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -46,6 +47,21 @@ def fold(id_text: Column, parts: int) -> Column:
     return F.pmod(F.crc32(id_text.cast("string").cast("binary")), F.lit(parts))
 
 
+def among(values: Column, wanted: DataFrame) -> Column:
+    """True for every value that is in the one column of `wanted`, and for few others unless that has many million rows.
+
+    The values are marked in bitmaps of _MARKS bits together, which a subquery
+    brings to the scan: most rows are left out before a join has to move them.
+    """
+    place = lambda v: F.pmod(F.xxhash64(v), F.lit(_MARKS))
+    at = wanted.select(place(F.col(wanted.columns[0])).alias("at"))
+    marked = at.groupBy(F.shiftright("at", 15).alias("part")).agg(F.bitmap_construct_agg(F.col("at").bitwiseAND(32767)).alias("bits"))
+    maps = marked.agg(F.map_from_entries(F.collect_list(F.struct("part", "bits")))).scalar()
+    at = place(values)
+    byte = F.substring(F.try_element_at(maps, F.shiftright(at, 15)), F.shiftright(at.bitwiseAND(32767), 3).cast("int") + 1, F.lit(1))
+    return F.coalesce(F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), at.bitwiseAND(7).cast("int")) == 1, F.lit(False))
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of docs whose doc_id is not in rejected; rows without an id stay."""
     gone = rejected.select(F.col("doc_id").alias("_rejected_id")).where("_rejected_id is not null").distinct()
