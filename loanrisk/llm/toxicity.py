@@ -116,6 +116,7 @@ def fit(texts: list[str], toxic: np.ndarray, steps: int = 60) -> dict:
     odds = (bad / n_toxic) / ((good + 0.5) / n_others)
     seeds = (odds >= SEED_RATIO) & (_evidence(bad, good, n_toxic, n_others) >= SEED_EVIDENCE)
     seeds[0] = False
+    del counts, good, bad, odds
 
     chosen, taken, met = [], 0, 0
     for first, batch in pieces(column, lower=True):
@@ -130,25 +131,32 @@ def fit(texts: list[str], toxic: np.ndarray, steps: int = 60) -> dict:
         taken += len(marked)
         if use.any():
             number, inside = np.cumsum(use) - 1, use[row]
-            chosen.append((number[row[inside]], place[inside], tag[inside], slots[:, inside], int(use.sum())))
+            chosen.append((number[row[inside]], place[inside], tag[inside], slots[:, inside].astype(np.int32), int(use.sum())))
     offsets = np.cumsum([0] + [c[4] for c in chosen])
     r = np.concatenate([c[0] + o for c, o in zip(chosen, offsets)]) if chosen else np.zeros(0, np.int64)
     c, tag = (np.concatenate([x[i] for x in chosen]) if chosen else np.zeros(0, np.int64) for i in (1, 2))
-    slots = np.concatenate([x[3] for x in chosen], 1) if chosen else np.zeros((1 + len(_STEMS), 0), np.int64)
+    slots = np.concatenate([x[3] for x in chosen], 1) if chosen else np.zeros((1 + len(_STEMS), 0), np.int32)
+    del chosen
     y, stay, bias = tag.astype(float), np.zeros((2, 2)), -3.0
-    names, s = np.unique(slots, return_inverse=True)
-    s = s.reshape(len(slots), -1)
+    names = np.flatnonzero(sum(np.bincount(own, minlength=_SLOTS) for own in slots))
+    number = np.zeros(_SLOTS, np.int32)
+    number[names] = np.arange(len(names))
+    s = number[slots]
     filled, truth = np.zeros((offsets[-1], CHAIN_WORDS), bool), np.zeros((offsets[-1], CHAIN_WORDS), int)
     filled[r, c], truth[r, c] = True, y
     linked = filled[:, 1:]
     changes = np.array([[((truth[:, :-1] == a) & (truth[:, 1:] == b) & linked).sum() for b in (0, 1)] for a in (0, 1)], float)
     weights, speed, stay_speed, bias_speed = np.zeros(len(names)), np.full(len(names), 1e-8), np.full((2, 2), 1e-8), 1e-8
+    blocks = [slice(i, i + 2048) for i in range(0, len(filled), 2048)]  # so that the chains' working arrays stay small
     for _ in range(steps if tag.any() else 0):  # Adagrad on the penalised conditional likelihood
         evidence = np.zeros(filled.shape)
-        evidence[r, c] = weights[s].sum(0) + bias
-        marginal, expected = _marginals(evidence, filled, stay)
+        evidence[r, c] = sum(weights[own] for own in s) + bias
+        marginal, expected = np.zeros(filled.shape), 0
+        for own in blocks:
+            marginal[own], part = _marginals(evidence[own], filled[own], stay)
+            expected = expected + part
         gap = y - marginal[r, c]
-        gradient = np.bincount(s.ravel(), np.tile(gap, len(s)), len(names)) - 0.02 * weights
+        gradient = sum(np.bincount(own, gap, len(names)) for own in s) - 0.02 * weights
         speed += gradient**2
         weights += 0.5 * gradient / np.sqrt(speed)
         change = changes - expected - 0.1 * stay
