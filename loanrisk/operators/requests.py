@@ -121,17 +121,16 @@ def write_validated(checked: DataFrame, valid_path: str, quarantine_path: str) -
         .write.mode("append").parquet(quarantine_path)
 
 
+def encoded_fields(source: str = "") -> list[Column]:
+    """The model's 20 numeric inputs under the fixed serving code maps; source: a struct column that holds the fields. Unknown labels are null."""
+    codes = {"CODE_GENDER": SERVING_GENDER_CODES, "NAME_EDUCATION_TYPE": SERVING_EDUCATION_CODES}
+    fields = [(name, F.col(f"{source}.{name}" if source else name)) for name in FIELD_NAMES]
+    return [(map_lookup(codes[name], c) if name in codes else c).cast("double").alias(name) for name, c in fields]
+
+
 def encode_requests(checked: DataFrame) -> DataFrame:
     """The model's 20 numeric inputs for valid requests, under the fixed serving code maps."""
-    cols = []
-    for name in FIELD_NAMES:
-        if name == "CODE_GENDER":
-            cols.append(map_lookup(SERVING_GENDER_CODES, F.col(name)).cast("double").alias(name))
-        elif name == "NAME_EDUCATION_TYPE":
-            cols.append(map_lookup(SERVING_EDUCATION_CODES, F.col(name)).cast("double").alias(name))
-        else:
-            cols.append(F.col(name).cast("double").alias(name))
-    return checked.where("valid").select("request_id", *cols)
+    return checked.where("valid").select("request_id", *encoded_fields())
 
 
 def coerce_numeric(values: DataFrame, field: str = "field", raw: str = "raw",

@@ -23,7 +23,7 @@ from loanrisk.operators import split as sp
 from loanrisk.operators import training as tr
 from loanrisk.operators import tree_shap
 from loanrisk.plans import features as fx
-from loanrisk.session import shared_dir
+from loanrisk.session import lasting_dir, shared_dir
 from loanrisk.sources.tables import read_tables
 
 KEY = fx.KEY
@@ -103,8 +103,8 @@ def run_train_baseline(spark: SparkSession, root: str, seed: int = 42) -> DataFr
 # ---------------------------------------------------------------- run table
 
 def append_run_records(spark: SparkSession, records: DataFrame, table: str | None = None) -> str:
-    """Append (run_id, split, metric, value) records to the run table; returns its path."""
-    path = table or shared_dir(spark, "runs")
+    """Append (run_id, split, metric, value) records to the run table, which keeps earlier runs; returns its path."""
+    path = table or lasting_dir(spark, "runs")
     records.write.mode("append").parquet(f"{path}/metrics")
     return path
 
@@ -183,7 +183,7 @@ def run_experiment(spark: SparkSession, root: str, family: str = "gbt", seed: in
                                 "family": family, "seed": str(seed), "features": json.dumps(features)}, path)
     bundle = tr.ModelBundle(model, tr.family_of(model), list(fx.SERVING_FEATURES), _fills(matrix), threshold,
                             version=f"{family}-{run_id[:8]}")
-    bundle.save(spark, f"{path}/bundle")
+    bundle.save(spark, f"{path}/bundles/{run_id}")
     labelled.unpersist()
     return spark.read.parquet(f"{path}/metrics").where(F.col("run_id") == run_id)
 
@@ -212,13 +212,6 @@ def label_rows(bundle: tr.ModelBundle, probs: DataFrame) -> DataFrame:
                         bundle.decide(F.col("probability")).alias("prediction"))
 
 
-def run_batch_score(spark: SparkSession, root: str) -> DataFrame:
-    matrix = stored_matrix(spark, root)
-    bundle = serving_bundle(spark, matrix)
-    current = _unpack(matrix.where(F.col("population") == "current"))
-    return label_rows(bundle, bundle.probabilities(current))
-
-
 def run_model_bundle(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Save a bundle, reload it in a fresh session and score every row with both."""
     folder = folder or shared_dir(spark, "bundle")
@@ -333,6 +326,15 @@ def model_attributions(model, data: DataFrame, background: DataFrame) -> DataFra
     return tree_shap.explain(data, tree_shap.leaves_of(model, [*range(len(features))] * 2), background, features, KEY)
 
 
+def bundle_attributions(bundle: tr.ModelBundle, data: DataFrame, background: DataFrame) -> DataFrame:
+    """(SK_ID_CURR, feature, attribution): Shapley values of a bundle's output, in log-odds or a forest's probability."""
+    if bundle.family != "logistic":
+        return model_attributions(bundle.model, data, background).select(KEY, "feature", "attribution")
+    single = linear_attributions(data, model_importances(bundle.model), tr.vector_names(fx.SERVING_FEATURES), background)
+    # a linear model's value and missing flag add up
+    return single.groupBy(KEY, F.regexp_replace("feature", "_MISSING$", "").alias("feature")).agg(F.sum("attribution").alias("attribution"))
+
+
 def run_tree_shap_values(spark: SparkSession, root: str, seed: int = 42, **fit_params) -> DataFrame:
     """What each feature adds to every client's risk, by a boosted model (in log-odds) and a forest (in probability)."""
     data = _vectors(stored_matrix(spark, root))

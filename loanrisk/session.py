@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -21,8 +22,8 @@ def _checkpoint_base(spark: SparkSession) -> str | None:
     return base or None
 
 
-def shared_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder.
+def _shared_base(spark: SparkSession) -> str:
+    """The cluster's shared folder.
 
     Written tables and checkpoints must live where every executor can read
     them, so the base is `spark.checkpoint.dir`.  Only a local-mode session
@@ -34,4 +35,15 @@ def shared_dir(spark: SparkSession, name: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="loanrisk-")
         spark.sparkContext.setCheckpointDir(base)
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    return base.rstrip("/")
+
+
+def shared_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the cluster's shared folder."""
+    return f"{_shared_base(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_dir(spark: SparkSession, name: str, source: str = "") -> str:
+    """The same folder in every call and session, for what outlives a job; each source of data has its own."""
+    digest = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{_shared_base(spark)}/{name}-of-{digest}" if source else f"{_shared_base(spark)}/{name}"

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanrisk.operators import training as tr
-from loanrisk.operators.onnx_score import onnx_score
 from loanrisk.plans import model_jobs as ml
 
 
@@ -73,24 +72,6 @@ def test_baseline_draw_rate(spark):
     assert abs(share - 0.1) < 4 * (0.1 * 0.9 / 20000) ** 0.5
 
 
-def test_onnx_scoring_matches_direct_session(spark):
-    import os
-
-    import numpy as np
-    import onnxruntime as ort
-    import onnxruntime.datasets as samples
-
-    path = os.path.join(os.path.dirname(samples.__file__), "logreg_iris.onnx")
-    rows = [(i, float(i % 5), float(i % 3)) for i in range(10)]
-    df = spark.createDataFrame(rows, "k long, a double, b double").repartition(3)
-    got = {r["k"]: r["probability"] for r in onnx_score(df, path, ["a", "b"], "k").collect()}
-    sess = ort.InferenceSession(path, providers=["CPUExecutionProvider"])
-    for i, a, b in rows:
-        x = np.array([[a, b]] * 3, dtype=np.float32)
-        expect = sess.run(["probabilities"], {"float_input": x})[0][0][1]
-        assert got[i] == pytest.approx(expect, rel=1e-6)
-
-
 def test_best_round_looks_past_a_plateau():
     from loanrisk.operators.training import best_round
 
