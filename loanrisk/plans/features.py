@@ -504,9 +504,10 @@ def client_feature_frame(tables: dict[str, DataFrame], check_names: bool = True)
     entries: list[Column] = []
     for name, c in named:
         entries += [F.lit(name), finite_or_null(c)]
+    clean = lambda shares: F.transform_keys(shares, lambda name, _: sanitize_name(name)).alias(shares)
     return joined.select(
         F.col(KEY), F.col("TARGET"), F.create_map(*entries).alias("FEATURES"),
-        "POS_STATUS_SHARES", "CC_STATUS_SHARES",
+        clean("POS_STATUS_SHARES"), clean("CC_STATUS_SHARES"),
         "BURO_CATEGORY_SHARES", "BURO_STATUS_SHARES", "PREV_CATEGORY_SHARES")
 
 

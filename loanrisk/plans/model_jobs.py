@@ -56,12 +56,24 @@ def _vectors(matrix: DataFrame) -> DataFrame:
     return tr.with_vector(matrix)
 
 
-def _fills(matrix: DataFrame) -> dict[str, float]:
+def _fills(matrix: DataFrame, features: Sequence[str] = fx.SERVING_FEATURES) -> dict[str, float]:
     """The reference means used to fill the matrix, recovered from its unflagged entries."""
     frame = matrix.where(F.col("label").isNotNull())
     row = frame.agg(*[F.avg(F.when(~F.col("missing")[i], F.col("features")[i])).alias(f)
-                      for i, f in enumerate(fx.SERVING_FEATURES)]).first()
-    return {f: float(row[f]) if row[f] is not None else 0.0 for f in fx.SERVING_FEATURES}
+                      for i, f in enumerate(features)]).first()
+    return {f: float(row[f]) if row[f] is not None else 0.0 for f in features}
+
+
+def top_feature_matrix(spark: SparkSession, root: str, n: int) -> tuple[DataFrame, list[str]]:
+    """Model matrix of the n features that the ranking puts first, stored, and their names."""
+    from loanrisk.plans import selection_jobs as sj
+
+    table = sj.run_select_top_features(spark, root, n)
+    names = [c.replace(".", "__") for c in table.columns[2:]]  # a share's name holds a point
+    frame = table.toDF(*table.columns[:2], *names).withColumn("population", F.when(F.col("TARGET").isNotNull(), "reference").otherwise("current"))
+    path = f"{shared_dir(spark, 'model_matrix')}/top"
+    tr.model_matrix(frame, names).write.parquet(path)
+    return spark.read.parquet(path), names
 
 
 def scored(model, data: DataFrame) -> DataFrame:
@@ -164,9 +176,11 @@ def run_cross_validate(spark: SparkSession, root: str, family: str = "gbt",
 
 def run_experiment(spark: SparkSession, root: str, family: str = "gbt", seed: int = 42,
                    top_n: int | None = None, table: str | None = None, **fit_params) -> DataFrame:
-    """Split 64/16/20, fit on train, pick the threshold on calibration, report metrics per split."""
-    matrix = stored_matrix(spark, root)
-    features = fx.SERVING_FEATURES[:top_n] if top_n else fx.SERVING_FEATURES
+    """Split 64/16/20, fit on train, pick the threshold on calibration, report metrics per split.
+
+    top_n: fit on that many of the best-ranked features of the wide table instead of the serving features.
+    """
+    matrix, features = top_feature_matrix(spark, root, top_n) if top_n else (stored_matrix(spark, root), fx.SERVING_FEATURES)
     data = _vectors(matrix)
     labelled = sp.stratified_split(data.where(F.col("label").isNotNull()), "label", KEY, seed=seed).cache()
     model = tr.fit_family(labelled.where(F.col("split") == "train"), family, seed, **fit_params)
@@ -181,7 +195,7 @@ def run_experiment(spark: SparkSession, root: str, family: str = "gbt", seed: in
     path = append_run_records(spark, out, table)
     record_tags(spark, run_id, {"data_loading": "serving_populations", "ft_engineering": "client_features",
                                 "family": family, "seed": str(seed), "features": json.dumps(features)}, path)
-    bundle = tr.ModelBundle(model, tr.family_of(model), list(fx.SERVING_FEATURES), _fills(matrix), threshold,
+    bundle = tr.ModelBundle(model, tr.family_of(model), list(features), _fills(matrix, features), threshold,
                             version=f"{family}-{run_id[:8]}")
     bundle.save(spark, f"{path}/bundles/{run_id}")
     labelled.unpersist()

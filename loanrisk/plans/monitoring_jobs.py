@@ -212,11 +212,11 @@ def run_feature_table_drift(spark: SparkSession, root: str) -> DataFrame:
     shift in any history rollup shows before it reaches a model.
     """
     from loanrisk.plans.feature_jobs import run_client_feature_table
-    from loanrisk.plans.selection_jobs import _value, feature_names
+    from loanrisk.plans.selection_jobs import feature_names, feature_value
 
     table = run_client_feature_table(spark, root)
     names = feature_names(table)
     population = F.when(F.col("TARGET").isNotNull(), dr.REFERENCE).otherwise(dr.CURRENT)
     wide = table.select(population.alias("population"),
-                        *[_value(n).alias(n) for n in names])
+                        *[feature_value(n).alias(n) for n in names])
     return dr.wasserstein_drift(wide, names)
