@@ -98,6 +98,5 @@ def test_csv_lists_are_readable_elsewhere(spark, tmp_path):
     from loanrisk.sources import files
 
     files.write_csv(spark.createDataFrame([(["x", 'y"z'],)], "names array<string>"), str(tmp_path / "lists"))
-    part = next((tmp_path / "lists").glob("part-*"))
-    with open(part, newline="") as f:
-        assert json.loads(list(csv.DictReader(f))[0]["names"]) == ["x", 'y"z']
+    rows = [r for part in (tmp_path / "lists").glob("part-*") for r in csv.DictReader(part.read_text().splitlines())]  # some parts may be empty
+    assert [json.loads(r["names"]) for r in rows] == [["x", 'y"z']]
