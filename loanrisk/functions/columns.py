@@ -125,3 +125,8 @@ MONITORED_ROUTES = ["/lookup/{sk_id}", "/model-info", "/predict", "/reference"]
 
 def is_monitored(route: Column) -> Column:
     return F.coalesce(route.isin(*MONITORED_ROUTES), F.lit(False))
+
+
+def utc_day(timestamp: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / F.lit(86_400)).cast("int"))

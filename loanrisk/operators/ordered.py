@@ -104,6 +104,28 @@ def running_sums(df: DataFrame, group_cols: Sequence[str], order_col: str,
     return out
 
 
+def last_known(queries: DataFrame, known: DataFrame, group_cols: Sequence[str], key: str, values: Sequence[str],
+               n_buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
+    """Every query row with the `values` of its group's last known row whose `key` is not larger; NULL before the first.
+
+    Keys are never NULL, and known keys are unique within a group.  Both tables
+    are merged in key order, bucket by bucket, so no pairs are formed.
+    """
+    g = list(group_cols)
+    hit, asked = F.struct(*values), F.struct(*queries.columns)
+    both = known.select(*g, key, hit.alias("_hit")).unionByName(
+        queries.select(*g, key, asked.alias("_asked")), allowMissingColumns=True)
+    b = bucketize(both, g, key, n_buckets)
+    ends = b.groupBy(*g, "_bucket").agg(F.max_by("_hit", F.when(F.col("_hit").isNotNull(), F.col(key))).alias("_end"))
+    earlier = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*g, "_bucket", F.last("_end", ignorenulls=True).over(earlier).alias("_carried"))
+    inside = (Window.partitionBy(*g, "_bucket").orderBy(key, F.col("_hit").isNull())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = F.coalesce(F.last("_hit", ignorenulls=True).over(inside), F.col("_carried"))
+    return (b.join(carried, g + ["_bucket"]).select("_asked", found.alias("_found")).where(F.col("_asked").isNotNull())
+            .select("_asked.*", *[F.col("_found")[v].alias(v) for v in values]))
+
+
 def positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
               name: str = "seq", n_buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """1-based position of every row within its group in the given order.

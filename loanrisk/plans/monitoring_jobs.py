@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanrisk.functions.columns import UNKNOWN_LABEL
+from loanrisk.functions.columns import UNKNOWN_LABEL, utc_day
 from loanrisk.operators import drift as dr
 from loanrisk.operators import logs as lg
+from loanrisk.operators import period_drift as pd
 from loanrisk.operators import profile as pf
+from loanrisk.operators.latency_store import LatencyStore
+from loanrisk.operators.ordered import exact_quantiles
+from loanrisk.operators.training import LIKELY
 from loanrisk.plans import features as fx
 from loanrisk.plans.feature_jobs import run_serving_populations
+from loanrisk.session import shared_dir
 from loanrisk.sources.tables import read_table, read_tables
 
 
@@ -114,9 +119,14 @@ def logged_inputs(predictions: DataFrame) -> DataFrame:
     return rows.select(F.lit(dr.CURRENT).alias("population"), "inputs.*")
 
 
-def run_logged_input_drift(spark: SparkSession, root: str) -> DataFrame:
+def labelled_reference(spark: SparkSession, root: str) -> DataFrame:
+    """The reference population as requests spell it: categories as labels, unknown ones null."""
     ref = decoded_populations(spark, root).where(F.col("population") == dr.REFERENCE)
-    ref = ref.withColumns({c: F.when(F.col(c) != UNKNOWN_LABEL, F.col(c)) for c in fx.CATEGORICAL_SERVING})
+    return ref.withColumns({c: F.when(F.col(c) != UNKNOWN_LABEL, F.col(c)) for c in fx.CATEGORICAL_SERVING})
+
+
+def run_logged_input_drift(spark: SparkSession, root: str) -> DataFrame:
+    ref = labelled_reference(spark, root)
     cur = logged_inputs(read_table(spark, root, "predictions"))
     cols = ["population"] + fx.SERVING_FEATURES
     both = ref.select(*cols).unionByName(
@@ -125,6 +135,55 @@ def run_logged_input_drift(spark: SparkSession, root: str) -> DataFrame:
     return dr.drift_report(both, fx.NUMERIC_SERVING, fx.CATEGORICAL_SERVING)
 
 
+def input_drift_by_week(predictions: DataFrame, reference: DataFrame) -> DataFrame:
+    """(week, feature, drifted) of the inputs logged each week, against the reference population."""
+    spark = reference.sparkSession
+    folder = shared_dir(spark, "reference")
+    pd.store_reference(reference, fx.NUMERIC_SERVING, fx.CATEGORICAL_SERVING, folder)
+    inputs = predictions.select("week", "inputs.*")
+    return (pd.wasserstein_by_period(inputs, "week", fx.NUMERIC_SERVING, folder).select("week", "feature", "drifted")
+            .unionByName(pd.psi_by_period(inputs, "week", fx.CATEGORICAL_SERVING, folder).select("week", "feature", "drifted")))
+
+
+def weekly_monitoring(calls: DataFrame, predictions: DataFrame, reference: DataFrame) -> DataFrame:
+    """Per week with any monitored call or successful prediction: response, cost of inference and drift of the inputs.
+
+    Exact repeated log rows count once, rows without a timestamp not at all.
+    Weeks begin on Monday, in UTC.
+    """
+    week = F.trunc(utc_day(F.col("timestamp")), "week").alias("week")
+    calls = lg.monitored_calls(calls.distinct()).select(week, "status_code", "latency_ms").where("week is not null")
+    predictions = lg.successful(predictions).distinct().select(
+        week, "prediction_label", "inference_ms", "inputs").where("week is not null")
+    served = calls.groupBy("week").agg(
+        F.count(F.lit(1)).alias("calls"), F.avg((F.col("status_code") >= 400).cast("double")).alias("error_rate"))
+    slow = exact_quantiles(calls, ["week"], "latency_ms", {"p95_latency_ms": 0.95}).drop("n")
+    scored = predictions.groupBy("week").agg(
+        F.count(F.lit(1)).alias("predictions"),
+        F.avg((F.col("prediction_label") == LIKELY).cast("double")).alias("refused_rate"),
+        F.avg("inference_ms").alias("mean_inference_ms"))
+    drift = input_drift_by_week(predictions, reference).groupBy("week").agg(F.count_if("drifted").alias("drifted"))
+    drifted = F.coalesce("drifted", F.lit(0)).cast("int")
+    return served.join(slow, "week", "left").join(scored, "week", "full").join(drift, "week", "left").select(
+        "week", F.coalesce("calls", F.lit(0)).alias("calls"), "error_rate", "p95_latency_ms",
+        F.coalesce("predictions", F.lit(0)).alias("predictions"), "refused_rate", "mean_inference_ms",
+        drifted.alias("drifted_features"),
+        (drifted >= dr.DATASET_THRESHOLD * len(fx.SERVING_FEATURES)).alias("dataset_drifted"))
+
+
+def run_weekly_monitoring(spark: SparkSession, root: str) -> DataFrame:
+    """Per week of the service logs: does the service respond, what does inference cost, have the inputs drifted?"""
+    return weekly_monitoring(read_table(spark, root, "api_calls"), read_table(spark, root, "predictions"),
+                             labelled_reference(spark, root))
+
+
+def run_latency_history(spark: SparkSession, root: str) -> DataFrame:
+    """Percentiles of any period from one small summary per day, into which the logs are folded once."""
+    store = LatencyStore(spark, shared_dir(spark, "latency-history"))
+    store.fold(read_table(spark, root, "api_calls"), read_table(spark, root, "predictions"), "all logs")
+    return store.percentiles()
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Independent statements of what some monitoring jobs return; the tests compare with them.
 
