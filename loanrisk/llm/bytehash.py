@@ -13,9 +13,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 #: Bytes of text hashed at a time, so that the working arrays stay in the processor's cache.
 PIECE_BYTES = 1 << 18
+#: Bytes from which on a word is hashed by itself.
+LONG_WORD = 512
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -85,6 +88,17 @@ class Batch:
             self._undo = _powers(_INVERSE, n + 1)
         return mix((self._prefix[end] - self._prefix[begin]) * self._undo[begin])
 
+    def word_hash(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Like slice_hash, for words of any length.
+
+        Polynomials modulo 2**64 give certain different strings of 1,024 and more
+        bytes the same hash, so long words, which are rare, are hashed one by one.
+        """
+        found = self.slice_hash(begin, end)
+        for i in np.flatnonzero(end - begin >= LONG_WORD):
+            found[i] = xxhash.xxh3_64_intdigest(self.data[begin[i]:end[i]].tobytes())
+        return found
+
     def words(self, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Begin, end and text number of every maximal run of word bytes; is_word has a flag for each byte value."""
         inside = np.zeros(len(self.data) + 2, np.int8)

@@ -37,7 +37,7 @@ def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For runs of texts: the first one's number, their distinct shingle hashes in order text by text, and each text's number of them."""
     for first, batch in pieces(texts, lower=True):
         begin, end, text = batch.words(_WORD)
-        value, owner = shingles(batch.slice_hash(begin, end), text, len(batch), SHINGLE_WORDS)
+        value, owner = shingles(batch.word_hash(begin, end), text, len(batch), SHINGLE_WORDS)
         order = np.lexsort((value, owner))
         value, owner = value[order], owner[order]
         fresh = np.r_[True, (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])] if len(value) else np.zeros(0, bool)
