@@ -10,6 +10,7 @@ results are exact; the approximation only decides where buckets split.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 # cluster each (group, bucket) window stays small; on a laptop there are few.
 DEFAULT_BUCKETS: int | None = None
 MAX_BUCKETS = 4096
+# Values of a per-group table that are broadcast: 8 MB of numbers.
+SMALL_VALUES = 1_000_000
 _ONE_GROUP = "_all"
 
 
@@ -35,16 +38,33 @@ def _groups(df: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, list[s
     return df.withColumn(_ONE_GROUP, F.lit(0)), [_ONE_GROUP]
 
 
-def with_group_totals(df: DataFrame, group_cols: Sequence[str], totals: dict[str, str]) -> DataFrame:
-    """Adds per-group sums {name: column} through an aggregate joined back on the group key.
+def join_small(df: DataFrame, small: DataFrame, keys: Sequence[str], values_per_row: int = 1) -> DataFrame:
+    """Every row with its group's row of `small`; NULL keys find none.
 
-    With a single group the sums are one row and travel as literals.
+    Up to SMALL_VALUES values are broadcast, so that rows stay where they are
+    however large their group is.  A larger table is joined by its keys.
     """
+    most = max(1, SMALL_VALUES // values_per_row)
+    found = small.limit(most + 1).collect()
+    if len(found) <= most:
+        small = F.broadcast(df.sparkSession.createDataFrame(found, small.schema))
+    return df.join(small, list(keys), "left")
+
+
+def with_group_totals(df: DataFrame, group_cols: Sequence[str], totals: dict[str, str],
+                      source: DataFrame | None = None) -> DataFrame:
+    """Adds per-group sums {name: column}; rows without a group are dropped.
+
+    `source` may name a simpler table with the same groups and sums.  With a
+    single group the sums are one row and travel as literals.
+    """
+    source = df if source is None else source
+    sums = [F.sum(c).alias(n) for n, c in totals.items()]
     if list(group_cols) == [_ONE_GROUP]:
-        row = df.agg(*[F.sum(c).alias(n) for n, c in totals.items()]).first()
+        row = source.agg(*sums).first()
         return df.withColumns({n: F.lit(row[n]) for n in totals})
-    agg = df.groupBy(*group_cols).agg(*[F.sum(c).alias(n) for n, c in totals.items()])
-    return df.join(agg, list(group_cols))
+    known = df.dropna(subset=list(group_cols))
+    return join_small(known, source.groupBy(*group_cols).agg(*sums), group_cols, len(totals))
 
 
 def _numeric(c: Column, dtype: str) -> Column:
@@ -65,16 +85,21 @@ def bucketize(df: DataFrame, group_cols: Sequence[str], order_col: str,
         return df.withColumn("_bucket", F.coalesce(F.ascii(F.col(order_col)), F.lit(0)))
     probs = [i / n_buckets for i in range(1, n_buckets)]
     num = _numeric(F.col(order_col), dtype)
+    # Edges come in blocks: a value passes whole blocks by their last edges, then the edges of one block.
+    block = math.isqrt(n_buckets - 1) + 1
     if list(group_cols) == [_ONE_GROUP]:
         # One group: its n_buckets - 1 edges travel as a literal array.
         found = df.agg(F.percentile_approx(num, probs, 10_000)).first()[0] or []
-        joined = df.withColumn("_edges", F.array(*[F.lit(float(e)) for e in found]).cast("array<double>"))
+        joined = df.withColumns({
+            "_edges": F.array(*[F.lit(float(e)) for e in found]).cast("array<double>"),
+            "_lasts": F.array(*[F.lit(float(e)) for e in found[block - 1::block]]).cast("array<double>")})
     else:
         edges = df.groupBy(*group_cols).agg(F.percentile_approx(num, probs, 10_000).alias("_edges"))
-        joined = df.join(edges, list(group_cols), "left")
-    x = _numeric(F.col(order_col), dtype)
-    bucket = F.coalesce(F.size(F.filter("_edges", lambda e: e < x)), F.lit(0))
-    return joined.withColumn("_bucket", bucket).drop("_edges")
+        lasts = F.filter("_edges", lambda e, i: i % block == block - 1).alias("_lasts")
+        joined = join_small(df, edges.select(*group_cols, "_edges", lasts), group_cols, n_buckets)
+    passed = F.size(F.filter("_lasts", lambda e: e < num)) * block
+    rest = F.size(F.filter(F.slice("_edges", passed + 1, F.lit(block)), lambda e: e < num))
+    return joined.withColumn("_bucket", F.coalesce(passed + rest, F.lit(0))).drop("_edges", "_lasts")
 
 
 def running_sums(df: DataFrame, group_cols: Sequence[str], order_col: str,
@@ -165,7 +190,7 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     """
     src, g = _groups(df, group_cols)
     vc = value_counts(src, g, value_col)
-    rs = with_group_totals(running_sums(vc, g, value_col, ["_n"], n_buckets), g, {"_total": "_n"})
+    rs = with_group_totals(running_sums(vc, g, value_col, ["_n"], n_buckets), g, {"_total": "_n"}, vc)
     aggs = [F.first("_total").alias("n")]
     for name, q in probs.items():
         pos = (F.col("_total") - 1) * F.lit(float(q))
@@ -213,7 +238,7 @@ def roc_curve(scores: DataFrame, label: str = "label", score: str = "probability
     """(threshold, fpr, tpr) for every distinct score, plus the (+inf, 0, 0) start."""
     counts = label_counts(scores, label, score).withColumn(_ONE_GROUP, F.lit(0))
     rs = running_sums(counts, [_ONE_GROUP], "score", ["_pos", "_neg"], n_buckets)
-    pts = with_group_totals(rs, [_ONE_GROUP], {"P": "_pos", "N": "_neg"})
+    pts = with_group_totals(rs, [_ONE_GROUP], {"P": "_pos", "N": "_neg"}, counts)
     ge_pos = F.col("P") - (F.col("cum__pos") - F.col("_pos"))
     ge_neg = F.col("N") - (F.col("cum__neg") - F.col("_neg"))
     curve = pts.select(F.col("score").cast("double").alias("threshold"),
@@ -239,7 +264,7 @@ def wasserstein_1(values: DataFrame, group_cols: Sequence[str], side_col: str, v
           .agg(F.count_if(F.col(side_col) == reference).alias("_r"),
                F.count_if(F.col(side_col) == current).alias("_c")))
     rs = with_group_totals(running_sums(vc, g, "x", ["_r", "_c"], n_buckets), g,
-                           {"_nr": "_r", "_nc": "_c"})
+                           {"_nr": "_r", "_nc": "_c"}, vc)
     gap = F.coalesce(F.col("next_value") - F.col("x"), F.lit(0.0))
     cdf_r = F.when(F.col("_nr") > 0, F.col("cum__r") / F.col("_nr"))
     cdf_c = F.when(F.col("_nc") > 0, F.col("cum__c") / F.col("_nc"))

@@ -18,6 +18,13 @@ from pyspark.sql import functions as F
 from loanrisk.operators.drift import EMPTY_SHARE, MIN_SCALE, PSI_THRESHOLD, WASSERSTEIN_THRESHOLD
 from loanrisk.operators.ordered import last_known, running_sums, value_counts, with_group_totals
 from loanrisk.operators.profile import unpivot
+from loanrisk.session import shared_dir
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    folder = shared_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def store_reference(reference: DataFrame, numeric: Sequence[str], categorical: Sequence[str], folder: str) -> None:
@@ -30,8 +37,8 @@ def store_reference(reference: DataFrame, numeric: Sequence[str], categorical: S
     scales = F.broadcast(spark.read.parquet(f"{folder}/scales"))
     counts = value_counts(values, ["feature"], "x").join(scales, "feature").select(
         "feature", (F.col("x") - F.col("centre")).alias("x"), "_n")
-    counts = counts.groupBy("feature", "x").agg(F.sum("_n").alias("_n")).withColumn("_nx", F.col("_n") * F.col("x"))
-    sums = with_group_totals(running_sums(counts, ["feature"], "x", ["_n", "_nx"]), ["feature"], {"_total": "_n"})
+    counts = _stored(counts.groupBy("feature", "x").agg(F.sum("_n").alias("_n")), "reference-values").withColumn("_nx", F.col("_n") * F.col("x"))
+    sums = with_group_totals(running_sums(counts, ["feature"], "x", ["_n", "_nx"]), ["feature"], {"_total": "_n"}, counts)
     sums.select("feature", "x", (F.col("cum__n") / F.col("_total")).alias("share"),
                 (F.col("cum__nx") / F.col("_total")).alias("integral")).write.parquet(f"{folder}/curves")
 
@@ -47,14 +54,15 @@ def wasserstein_by_period(rows: DataFrame, period: str, numeric: Sequence[str],
     scales = F.broadcast(spark.read.parquet(f"{folder}/scales"))
     seen = value_counts(unpivot(rows, [period], numeric), [period, "feature"], "x").join(scales, "feature").select(
         period, "feature", (F.col("x") - F.col("centre")).alias("x"), "_n")
-    seen = seen.groupBy(period, "feature", "x").agg(F.sum("_n").alias("_n"))
+    # Lookups read their input more than once, so what goes into them is stored.
+    seen = _stored(seen.groupBy(period, "feature", "x").agg(F.sum("_n").alias("_n")), "period-values")
     g = [period, "feature"]
-    steps = with_group_totals(running_sums(seen, g, "x", ["_n"]), g, {"_total": "_n"}).select(
+    steps = with_group_totals(running_sums(seen, g, "x", ["_n"]), g, {"_total": "_n"}, seen).select(
         *g, "x", ((F.col("cum__n") - F.col("_n")) / F.col("_total")).alias("begin"),
         (F.col("cum__n") / F.col("_total")).alias("end"))
     # Value x fills the shares from begin to end.  There the reference's quantiles lie below x up to the share of
     # reference values that are at most x, and above it from then on.
-    placed = last_known(steps, curve, ["feature"], "x", ["share", "integral"])
+    placed = last_known(_stored(steps, "period-steps"), curve, ["feature"], "x", ["share", "integral"])
     share = F.coalesce("share", F.lit(0.0))
     turn = F.greatest("begin", F.least("end", share))
     within = (share > F.col("begin")) & (share < F.col("end"))
@@ -68,7 +76,7 @@ def wasserstein_by_period(rows: DataFrame, period: str, numeric: Sequence[str],
         F.sum("w.weight").alias("weight"), F.sum(F.when(F.col("w.at") == F.col("_begin"), F.col("area"))).alias("area"))
     # The first reference share that reaches `at`, found in descending order.
     falling = curve.select("feature", (-F.col("share")).alias("key"), "x", "share", "integral")
-    reached = last_known(ends.withColumn("key", -F.col("at")), falling, ["feature"], "key", ["x", "share", "integral"])
+    reached = last_known(_stored(ends.withColumn("key", -F.col("at")), "period-shares"), falling, ["feature"], "key", ["x", "share", "integral"])
     upto = F.col("integral") - F.col("x") * (F.col("share") - F.col("at"))
     w1 = reached.groupBy(*g).agg(F.greatest(F.sum(F.coalesce("area", F.lit(0.0)) + F.col("weight") * upto), F.lit(0.0)).alias("w1"))
     score = F.col("w1") / F.greatest("sd", F.lit(MIN_SCALE))

@@ -65,3 +65,33 @@ def test_trailing_mean_matches_pandas_rolling_across_chunks(spark):
     for i, v in enumerate(expect):
         assert got[("v1", i + 1)] == pytest.approx(v)
     assert got[("v2", 1)] == 3.0 and len(got) == len(rows)
+
+
+def test_no_rows_are_shuffled_by_their_group_alone(spark):
+    df = spark.range(3000).selectExpr("id % 2 as g", "cast(id % 701 as double) as x", "id as k")
+    for found in (od.positions(df, ["g"], ["x", "k"], n_buckets=16), od.exact_quantiles(df, ["g"], "x", {"q": 0.3}, 16)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        joins = [line for line in plan.splitlines() if "Join [g#" in line and "_bucket" not in line]
+        assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
+def test_groups_beyond_the_broadcast_size_are_joined_by_key(spark, monkeypatch):
+    rows = [(g, float(x)) for g in range(6) for x in range(g * 7 + 1)] + [(None, 1.0)]
+    df = spark.createDataFrame(rows, "g int, x double")
+    want = sorted(map(tuple, od.exact_quantiles(df, ["g"], "x", {"q": 0.4}, 5).dropna().collect()))
+    monkeypatch.setattr(od, "SMALL_VALUES", 5)
+    assert sorted(map(tuple, od.exact_quantiles(df, ["g"], "x", {"q": 0.4}, 5).dropna().collect())) == want
+    assert [q for _, _, q in want] == pytest.approx([0.4 * g * 7 for g in range(6)])
+
+
+def test_last_known_value_of_each_row(spark):
+    rng = random.Random(6)
+    known = {g: {float(rng.randint(0, 60)): i for i in range(25)} for g in "ab"}
+    asked = [(g, float(rng.randint(-5, 70)), i) for i, g in enumerate("abc" * 40)]
+    got = od.last_known(spark.createDataFrame(asked, "g string, x double, id int"),
+                        spark.createDataFrame([(g, x, v) for g in known for x, v in known[g].items()], "g string, x double, v int"),
+                        ["g"], "x", ["v"], n_buckets=6).collect()
+    assert len(got) == len(asked)
+    for r in got:
+        before = [x for x in known.get(r["g"], {}) if x <= r["x"]]
+        assert r["v"] == (known[r["g"]][max(before)] if before else None)
