@@ -31,15 +31,36 @@ def test_a_model_is_the_same_alone_in_company_and_over_many_blocks(spark, rows,
     monkeypatch.setattr(bt, "BLOCK_ROWS", 400)
     many = _blocks(spark, rows, str(tmp_path / "many"))
     assert one.count() == 1 and many.count() > 2
-    together, spread = bt.grow(one, settings, 7), bt.grow(many, settings, 7)
+    together, copied = bt.grow(one, settings, 7), bt.grow(many, settings, 7)
+    monkeypatch.setattr(bt, "OWN_BYTES", 0)
+    spread = bt.grow(many, settings, 7)
     for i, setting in enumerate(settings):
         alone = bt.grow(one, [setting], 7)[0]
         assert len(alone.features) == setting.rounds + 1
-        for other in (together[i], spread[i]):
+        for other in (together[i], copied[i], spread[i]):
             assert all((getattr(alone, c) == getattr(other, c)).all() for c in ("features", "bins", "values"))
     assert set(np.unique(together[2].features)) <= {-1, 1, 6}
 
 
+def test_more_rounds_start_no_more_jobs(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(bt, "BLOCK_ROWS", 400)
+    many = _blocks(spark, rows, str(tmp_path / "many"))
+    assert many.count() > 2
+    spark.sparkContext.setJobGroup("few-jobs", "a table of several blocks")
+    bt.grow(many, [bt.Setting(rounds=6), bt.Setting(rounds=2)], 7)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("few-jobs")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) < 6
+
+
+def test_of_two_sibling_nodes_the_smaller_is_counted(spark, rows, tmp_path, monkeypatch):
+    block = bt.Block.read(_blocks(spark, rows, str(tmp_path / "one")).first().asDict())
+    counted, sums = [], bt._sums
+    monkeypatch.setattr(bt, "_sums", lambda bins, node, *a: counted.append(len(node)) or sums(bins, node, *a))
+    bt._grow_alone(block, bt.Setting(rounds=1, depth=3, row_share=1.1, parts=(0, 1)))
+    assert counted[:2] == [1500, 1500] and max(counted[2:]) <= 800
+
+
 def test_first_split_is_the_best_of_all(spark, rows, tmp_path):
     one = _blocks(spark, rows, str(tmp_path / "one"))
     setting = bt.Setting(rounds=1, depth=1, row_share=1.1, feature_share=1, min_rows=30, parts=(0, 1))
