@@ -44,24 +44,42 @@ BODY_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n in FIEL
 NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
-def parse_body(body: Column) -> Column:
-    """The body's fields as text; NULL unless the whole body is one JSON value.
+def _json_values(body: Column) -> Column:
+    """The JSON values of a body, each with its fields as text.
 
     Spark's parser stops at the end of the first value, so the body is read as
     the only element of an array: anything after it then breaks the array.
     """
-    whole = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(BODY_SCHEMA), {"allowSingleQuotes": "false"})
-    return F.when(F.size(whole) == 1, F.get(whole, F.lit(0)))
+    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(BODY_SCHEMA), {"allowSingleQuotes": "false"})
+
+
+def _only(values: Column) -> Column:
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+
+
+def parse_body(body: Column) -> Column:
+    """The body's fields as text; NULL unless the whole body is one JSON value."""
+    return _only(_json_values(body))
+
+
+def _once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns that are worked out once a row, however often later ones and filters use them.
+
+    Spark would put their expressions in the place of each use otherwise, but not across a generator.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*(c.alias(n) for n, c in columns.items())))))
+
+
+def _number(raw: Column) -> Column:
+    return F.when(raw.rlike(NUMBER), raw.try_cast("double"))
 
 
-def _finite_number(raw: Column) -> Column:
-    v = F.when(raw.rlike(NUMBER), raw.try_cast("double"))
+def _finite(v: Column) -> Column:
     return F.when(~F.isnan(v) & (F.abs(v) != F.lit(POS_INF)), v)
 
 
-def field_checks(parsed: Column, name: str) -> tuple[Column, Column]:
-    """(typed value or NULL, array of this field's violations)."""
-    raw = parsed[name]
+def field_checks(raw: Column, num: Column, name: str) -> tuple[Column, Column]:
+    """(typed value or NULL, array of this field's violations) of a field's text and the finite number in it."""
     missing = raw.isNull()
     checks: list[Column] = []
     if name in REQUIRED_FIELDS:
@@ -71,7 +89,6 @@ def field_checks(parsed: Column, name: str) -> tuple[Column, Column]:
         bad = ~missing & ~raw.isin(*allowed)
         checks.append(F.when(bad, F.lit(f"{name}:enum")))
         return F.when(~missing & ~bad, raw), F.array(*checks)
-    num = _finite_number(raw)
     bad_type = ~missing & num.isNull()
     if name in WHOLE_FIELDS:
         bad_type = bad_type | (~missing & num.isNotNull() & ((num % F.lit(1.0)) != 0))
@@ -93,20 +110,21 @@ def field_checks(parsed: Column, name: str) -> tuple[Column, Column]:
 
 def checked_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     """Requests with `valid`, sorted distinct `violations` and the 20 typed fields (NULL if invalid)."""
-    parsed = parse_body(F.col(body))
-    is_object = F.json_object_keys(F.col(body)).isNotNull() & parsed.isNotNull()
-    typed, problems = [], []
+    parsed = _once(requests, {"_values": _json_values(F.col(body)), "_keys": F.json_object_keys(F.col(body))})
+    fields = _only(F.col("_values"))
+    read = _once(parsed, {"_p": fields, "_obj": F.col("_keys").isNotNull() & fields.isNotNull()})
+    read = _once(read, {f"_n_{n}": _number(F.col("_p")[n]) for n in NUMERIC_FIELDS})
+    read = _once(read, {f"_f_{n}": _finite(F.col(f"_n_{n}")) for n in NUMERIC_FIELDS})
+    typed, problems = {}, []
     for name in FIELD_NAMES:
-        value, issues = field_checks(F.col("_p"), name)
-        typed.append(F.when(F.col("_obj"), value).alias(name))
+        value, issues = field_checks(F.col("_p")[name], F.col(f"_f_{name}"), name)
+        typed[name] = F.when(F.col("_obj"), value)
         problems.append(issues)
     violations = F.when(
         F.col("_obj"), F.array_sort(F.array_distinct(F.array_compact(F.concat(*problems))))
     ).otherwise(F.array(F.lit("body:json")))
-    staged = requests.withColumns({"_p": parsed, "_obj": is_object})
-    return (staged.withColumn("violations", violations)
-            .withColumn("valid", F.size("violations") == 0)
-            .select(*requests.columns, "valid", "violations", *typed))
+    checked = _once(read, {"violations": violations} | typed)
+    return checked.select(*requests.columns, (F.size("violations") == 0).alias("valid"), "violations", *FIELD_NAMES)
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -137,7 +155,7 @@ def coerce_numeric(values: DataFrame, field: str = "field", raw: str = "raw",
                    whole_fields: list[str] = WHOLE_FIELDS) -> DataFrame:
     """Adds `value`: trimmed text with ',' read as '.', NULL if unreadable, day counts truncated."""
     text = F.translate(F.trim(F.col(raw)), ",", ".")
-    num = _finite_number(F.when(text != "", text))
+    num = _finite(_number(F.when(text != "", text)))
     truncated = num - (num % F.lit(1.0))
     value = F.when(F.col(field).isin(*whole_fields), truncated).otherwise(num)
     return values.withColumn("value", value)

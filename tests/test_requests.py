@@ -74,3 +74,11 @@ def test_encoding_uses_serving_maps(spark):
 def test_coerce_numeric(spark, field, raw, value):
     df = spark.createDataFrame([(field, raw)], "field string, raw string")
     assert rq.coerce_numeric(df).first()["value"] == value
+
+
+def test_each_body_is_read_once_however_many_fields_are_checked(spark):
+    requests = spark.createDataFrame([("r1", _body())], "request_id string, body string")
+    encoded = rq.encode_requests(rq.checked_requests(requests))
+    plan = encoded._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+    assert encoded.first().EXT_SOURCE_2 == 0.655
