@@ -82,3 +82,10 @@ def test_each_body_is_read_once_however_many_fields_are_checked(spark):
     plan = encoded._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
     assert encoded.first().EXT_SOURCE_2 == 0.655
+
+
+def test_rejected_requests_are_read_once_too(spark):
+    requests = spark.createDataFrame([("r1", _body()), ("r2", "17")], "request_id string, body string")
+    rejected = rq.checked_requests(requests).where("not valid").select("request_id", "violations")
+    assert rejected._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    assert [tuple(r) for r in rejected.collect()] == [("r2", ["body:json"])]
