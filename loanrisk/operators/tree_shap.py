@@ -22,6 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanrisk.operators.boosting import BoostedModel
 from loanrisk.session import shared_dir
 
 _LEAVES, _ROWS = 512, 500  # handled at once
@@ -47,11 +48,8 @@ class Leaves:
         return ((1 << self.player.shape[1]) - 1) & ~failed
 
 
-def leaves_of(model, players: Sequence[int]) -> Leaves:
-    """The leaves of a fitted Spark ML tree ensemble; players names the feature that each vector entry belongs to.
-
-    Leaf values add up to the log-odds of a boosted model, or to a forest's probability.
-    """
+def _ensemble_leaves(model) -> list[tuple[dict, float]]:
+    """(limits, value) of each leaf of a fitted Spark ML tree ensemble."""
     spark = SparkSession.active()
     path = shared_dir(spark, "tree_nodes")
     model.save(path)
@@ -74,6 +72,15 @@ def leaves_of(model, players: Sequence[int]) -> Leaves:
             low, high = limits.get(column, (-np.inf, np.inf))
             open_nodes.append((r.leftChild, limits | {column: (low, min(high, cut))}))
             open_nodes.append((r.rightChild, limits | {column: (max(low, cut), high)}))
+    return found
+
+
+def leaves_of(model, players: Sequence[int]) -> Leaves:
+    """The leaves of a fitted tree model; players names the feature that each vector entry belongs to.
+
+    Leaf values add up to the log-odds of a boosted model, or to a forest's probability.
+    """
+    found = list(model.leaves()) if isinstance(model, BoostedModel) else _ensemble_leaves(model)
     depth = max([1] + [len(limits) for limits, _ in found])
     n = len(found)
     table = Leaves(np.zeros((n, depth), np.int64), np.full((n, depth), -np.inf), np.full((n, depth), np.inf), np.zeros((n, depth), np.int64),

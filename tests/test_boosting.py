@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 
 from loanrisk.operators import boosting as bt
 from loanrisk.operators import ordered as od
+from loanrisk.operators import training as tr
 
 
 @pytest.fixture(scope="module")
@@ -92,3 +94,31 @@ def test_held_out_rows_are_ranked_well(spark, rows, tmp_path):
     assert good > 0.9 and poor < 0.65
     importance = models[0].importance(7)
     assert importance.argmax() == 0 and importance[5] == 0 and importance.sum() == pytest.approx(1)
+
+
+def test_a_model_stops_when_held_out_rows_gain_nothing(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(bt, "BLOCK_ROWS", 400)
+    many = _blocks(spark, rows, str(tmp_path / "many"))
+    setting = bt.Setting(rounds=60, step=0.9, depth=3, weights=(1.0, 3.0), held=(1,), patience=3)
+    model = bt.grow(many, [setting], 7)[0]
+    assert 2 < len(model.features) < 50
+    block = bt.Block.joined([bt.Block.read(r.asDict()) for r in many.collect()])
+    longer = bt.grow(many, [bt.Setting(rounds=len(model.features) + 2, step=0.9, depth=3, weights=(1.0, 3.0))], 7)[0]
+    held = block.parts[0] == 1
+    y, trees = block.labels[held], list(zip(longer.features, longer.bins, longer.gains, longer.values))
+    loss = lambda n: (np.where(y == 1, 3, 1) * np.logaddexp(0, np.where(y == 1, -1, 1) * bt.margins(block.bins[:, held], trees[:n], 3))).sum()
+    losses = [loss(n) for n in range(2, len(trees) + 1)]
+    assert int(np.argmin(losses)) + 2 == len(model.features) and (model.values == longer.values[:len(model.values)]).all()
+    monkeypatch.setattr(bt, "OWN_BYTES", 0)
+    assert (bt.grow(many, [setting], 7)[0].values == model.values).all()
+
+
+def test_presets_start_no_job_for_each_round(spark, rows):
+    train = rows.withColumn("vec", array_to_vector("values"))
+    spark.sparkContext.setJobGroup("preset", "a model of many rounds")
+    model = tr.fit_boosted_trees(train, "early_stop", maxIter=40)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("preset")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) < 20
+    scores = tr.default_probability(model, train).withColumnRenamed("probability_raw", "probability")
+    assert od.roc_auc(scores).first()["roc_auc"] > 0.9
