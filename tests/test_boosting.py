@@ -5,8 +5,10 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 
 from loanrisk.operators import boosting as bt
+from loanrisk.operators import metrics as mt
 from loanrisk.operators import ordered as od
 from loanrisk.operators import training as tr
+from loanrisk.plans import model_jobs as ml
 
 
 @pytest.fixture(scope="module")
@@ -122,3 +124,11 @@ def test_presets_start_no_job_for_each_round(spark, rows):
     assert 0 < len(jobs) < 20
     scores = tr.default_probability(model, train).withColumnRenamed("probability_raw", "probability")
     assert od.roc_auc(scores).first()["roc_auc"] > 0.9
+
+
+def test_each_fold_is_scored_once(spark, rows, monkeypatch):
+    seen, found = [], mt.optimal_threshold
+    monkeypatch.setattr(mt, "optimal_threshold", lambda s: seen.append(s.inputFiles()) or found(s))
+    folds = {r.fold: r for r in ml.cross_validate(spark, rows.withColumn("vec", array_to_vector("values")), k=2, maxIter=30, stepSize=0.2).collect()}
+    assert set(folds) == {0, 1, -1, -2} and folds[-1].roc_auc == pytest.approx((folds[0].roc_auc + folds[1].roc_auc) / 2) and folds[-1].roc_auc > 0.85
+    assert len(seen) == 2 and all(files and all("/scores-" in f for f in files) for files in seen)
