@@ -65,6 +65,21 @@ def test_of_two_sibling_nodes_the_smaller_is_counted(spark, rows, tmp_path, monk
     assert counted[:2] == [1500, 1500] and max(counted[2:]) <= 800
 
 
+def test_features_missing_together_are_counted_over_the_other_rows(monkeypatch):
+    rng = np.random.default_rng(4)
+    bins = rng.integers(1, 90, (20, 3000)).astype(np.uint8)
+    bins[5:17, rng.random(3000) < 0.7] = 0
+    block = bt.Block(np.arange(3000), (rng.random(3000) < 0.2).astype(float), bins, np.zeros((1, 3000), np.int16))
+    counted, sums = [], bt._sums
+    monkeypatch.setattr(bt, "_sums", lambda bins, *a: counted.append(bins.size) or sums(bins, *a))
+    model = bt._Open(bt.Setting(min_rows=2, feature_share=1, weights=(1.0, 1000.0)), 20)
+    rows, groups, weights = model.draw(block, rng.normal(size=3000))
+    found = model.histogram(block, rows, groups, weights)
+    assert sum(counted) < 0.65 * bins.size
+    for own, weight in zip(found, weights):
+        assert all((own[0, f] == np.bincount(bins[f], weight, bt.BINS + 1)).all() for f in range(20))
+
+
 def test_first_split_is_the_best_of_all(spark, rows, tmp_path):
     one = _blocks(spark, rows, str(tmp_path / "one"))
     setting = bt.Setting(rounds=1, depth=1, row_share=1.1, feature_share=1, min_rows=30, parts=(0, 1))
