@@ -3,8 +3,11 @@
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from loanrisk.operators import boosting as bt
+from loanrisk.operators import metrics as mt
+from loanrisk.operators import ordered as od
 from loanrisk.plans import selection_jobs as sj
 
 NAMES = ["signal", "weak", "noise", "constant"]
@@ -43,6 +46,35 @@ def test_sweep_grows_by_one_feature_at_a_time(data):
     assert rows[0].roc_auc < 0.7 < 0.85 < rows[1].roc_auc and rows[1].business_cost < rows[0].business_cost
 
 
+def test_models_of_a_sweep_are_measured_in_one_pass(data, monkeypatch):
+    calls, best = [], mt.optimal_threshold
+    monkeypatch.setattr(mt, "optimal_threshold", lambda *a, **k: calls.append(1) or best(*a, **k))
+    assert sj.feature_subset_sweep(data, [2, 0, 1], ["noise", "signal", "weak"], k_min=1, rounds=3).count() == 3
+    assert len(calls) == 1
+
+
+def test_measures_by_group_equal_those_of_each_group(spark):
+    rng = np.random.default_rng(2)
+    rows = [(int(i % 3), float(rng.random() < 0.3 or i < 9), float(np.round(rng.random(), 2))) for i in range(600)]
+    scores = spark.createDataFrame(rows + [(3, 1.0, 0.5)], "model int, label double, probability double")
+    for measure in (mt.optimal_threshold, od.roc_auc):
+        together = {r.model: r[1:] for r in measure(scores, by=["model"]).collect()}
+        assert together == {m: tuple(measure(scores.where(F.col("model") == m)).first()) for m in range(4)}
+
+
+def test_vectors_hold_the_values_of_every_name(spark):
+    shares = ", ".join(f"{m} map<string,double>" for m in sj.MAP_COLUMNS[1:])
+    table = spark.createDataFrame([
+        (1, 1.0, {"a": 1.5, "b.c": None}, {"x": 0.25}, {}, None, None, None),
+        (2, 0.0, {"b.c": -3.0}, None, {"x": 1.0, "y": None}, None, None, {"unnamed": 1.0}),
+        (3, None, None, {"x": None}, None, None, None, None)], f"SK_ID_CURR long, TARGET double, FEATURES map<string,double>, {shares}")
+    names = ["b.c", "POS_STATUS_SHARES.x", "a", "CC_STATUS_SHARES.y", "CC_STATUS_SHARES.x"]
+    vectors = sj.wide_vectors(table, names)
+    assert "element_at" not in vectors._jdf.queryExecution().toString()  # a look-up for each name would read each map as often
+    wanted = table.select("SK_ID_CURR", F.array(*[F.coalesce(sj.feature_value(n), F.lit(sj.TREE_MISSING)) for n in names]))
+    assert {r[0]: r.vec.toArray().tolist() for r in vectors.collect()} == dict(map(tuple, wanted.collect()))
+
+
 def test_search_chooses_the_cheapest_setting(data, monkeypatch):
     monkeypatch.setitem(sj.SEARCH_GRID, "rounds", [5, 10, 15])
     result, trees = sj.random_search(data, n=4)
