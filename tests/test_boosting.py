@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from loanrisk.operators import boosting as bt
 from loanrisk.operators import metrics as mt
@@ -65,6 +66,14 @@ def test_of_two_sibling_nodes_the_smaller_is_counted(spark, rows, tmp_path, monk
     assert counted[:2] == [1500, 1500] and max(counted[2:]) <= 800
 
 
+def test_models_are_scored_in_tasks_of_their_own(spark, rows, tmp_path):
+    one = _blocks(spark, rows, str(tmp_path / "one"))
+    settings = [bt.Setting(rounds=2, seed=s) for s in range(3)]
+    scores = bt.score_blocks(one, bt.grow(one, settings, 7), settings)
+    tasks = scores.groupBy("model").agg(F.count_distinct(F.spark_partition_id()).alias("n"), F.max(F.spark_partition_id()).alias("task")).collect()
+    assert len({r.task for r in tasks}) == 3 and {r.n for r in tasks} == {1}
+
+
 def test_features_missing_together_are_counted_over_the_other_rows(monkeypatch):
     rng = np.random.default_rng(4)
     bins = rng.integers(1, 90, (20, 3000)).astype(np.uint8)
