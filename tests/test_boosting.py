@@ -70,8 +70,8 @@ def test_models_are_scored_in_tasks_of_their_own(spark, rows, tmp_path):
     one = _blocks(spark, rows, str(tmp_path / "one"))
     settings = [bt.Setting(rounds=2, seed=s) for s in range(3)]
     scores = bt.score_blocks(one, bt.grow(one, settings, 7), settings)
-    tasks = scores.groupBy("model").agg(F.count_distinct(F.spark_partition_id()).alias("n"), F.max(F.spark_partition_id()).alias("task")).collect()
-    assert len({r.task for r in tasks}) == 3 and {r.n for r in tasks} == {1}
+    tasks = scores.select("model", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(tasks) == 3 == len({r.task for r in tasks})
 
 
 def test_features_missing_together_are_counted_over_the_other_rows(monkeypatch):
