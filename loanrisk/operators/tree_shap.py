@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from math import factorial
 
 import numpy as np
@@ -25,7 +26,10 @@ from pyspark.sql import functions as F
 from loanrisk.operators.boosting import BoostedModel
 from loanrisk.session import shared_dir
 
-_LEAVES, _ROWS = 512, 500  # handled at once
+#: Leaves, by the size of their table of shares, and rows that are handled at once: few enough for a processor's cache.
+_TABLE_BYTES, _ROWS = 1 << 20, 500
+#: Clients for whom a table of shares is worked out once.
+_CLIENTS = 50_000
 
 
 @dataclass
@@ -39,13 +43,36 @@ class Leaves:
     player: np.ndarray  # leaf, slot
     value: np.ndarray  # leaf
 
-    def met(self, x: np.ndarray, leaves: slice) -> np.ndarray:
-        """Per row and leaf, a bit for every player whose conditions the row meets; unused slots count as met."""
-        failed = np.zeros((len(x), len(self.value[leaves])), np.int64)
-        for column, low, high, slot in zip(self.column[leaves].T, self.low[leaves].T, self.high[leaves].T, self.slot[leaves].T):
-            values = x[:, column]
-            failed |= ((values <= low) | (values > high)).astype(np.int64) << slot
-        return ((1 << self.player.shape[1]) - 1) & ~failed
+    def cuts(self, n_columns: int) -> list[np.ndarray]:
+        """The limits of all conditions on each column, in order."""
+        found = []
+        for c in range(n_columns):
+            limits = np.concatenate([self.low[self.column == c], self.high[self.column == c]])
+            found.append(np.unique(limits[np.isfinite(limits)]))
+        return found
+
+    def failing(self, cuts: Sequence[np.ndarray], leaves: slice) -> list[tuple[int, np.ndarray]]:
+        """(column, table) of each column with conditions: per place of a value among its cuts and per leaf, a bit for the player that fails."""
+        column, low, high, slot = (a[leaves] for a in (self.column, self.low, self.high, self.slot))
+        limited, tables = np.isfinite(low) | np.isfinite(high), []
+        for c in np.unique(column[limited]):
+            leaf, condition = np.nonzero(limited & (column == c))  # a leaf has one condition on a column
+            place = np.arange(len(cuts[c]) + 1)[:, None]
+            first, last = np.searchsorted(cuts[c], low[leaf, condition], "right"), np.searchsorted(cuts[c], high[leaf, condition], "left")
+            table = np.zeros((len(place), len(column)), np.min_scalar_type((1 << self.player.shape[1]) - 1))
+            table[:, leaf] = ((place < first) | (place > last)) << slot[leaf, condition]
+            tables.append((int(c), table))
+        return tables
+
+    def met(self, places: np.ndarray, tables: Sequence[tuple[int, np.ndarray]]) -> np.ndarray:
+        """Per row and leaf, a bit for every player whose conditions the row meets; unused slots count as met. places: of values among the cuts."""
+        everything = (1 << self.player.shape[1]) - 1
+        if not tables:  # a single leaf without conditions
+            return np.full((places.shape[1], 1), everything)
+        failed = tables[0][1].take(places[tables[0][0]], 0)
+        for c, table in tables[1:]:
+            failed |= table.take(places[c], 0)
+        return failed ^ failed.dtype.type(everything)
 
 
 def _ensemble_leaves(model) -> list[tuple[dict, float]]:
@@ -93,14 +120,13 @@ def leaves_of(model, players: Sequence[int]) -> Leaves:
     return table
 
 
-def _shares(leaves: Leaves, part: slice, background: np.ndarray) -> np.ndarray:
-    """Shapley value of each slot for every leaf and client pattern (leaf, pattern, slot)."""
+def _shares(leaves: Leaves, part: slice, met: np.ndarray) -> np.ndarray:
+    """Shapley value of each slot for every leaf and client pattern (leaf, pattern, slot). met: patterns of the background rows."""
     k = leaves.player.shape[1]
     size, n = 1 << k, len(leaves.value[part])
     patterns = np.arange(size)
     missing = k - np.array([int(p).bit_count() for p in patterns])
-    met = leaves.met(background, part)
-    counts = np.bincount((met + np.arange(n) * size).ravel(), minlength=n * size).reshape(n, 1, size) / len(background)
+    counts = np.bincount((met + np.arange(n) * size).ravel(), minlength=n * size).reshape(n, 1, size) / len(met)
     # a: features that only the client meets, s: that only the background row meets
     weight = lambda own, other: factorial(own - 1) * factorial(other) / factorial(own + other) if own else 0.0
     client = np.array([[weight(a, s) for a in range(k + 1)] for s in range(k + 1)])[:, missing]
@@ -125,16 +151,22 @@ def attributions(leaves: Leaves, x: np.ndarray, background: np.ndarray, n_player
     """Shapley values (row, player), the model's output for each row, and its mean output over the background."""
     k = leaves.player.shape[1]
     values, output, base = np.zeros((len(x), n_players)), np.zeros(len(x)), 0.0
-    for begin in range(0, len(leaves.value), _LEAVES):
-        part = slice(begin, begin + _LEAVES)
-        shares, own = _shares(leaves, part, background), leaves.value[part]
+    cuts = leaves.cuts(x.shape[1])
+    places, sample = (np.stack([np.searchsorted(c, column, "left") for c, column in zip(cuts, rows.T)]) for rows in (x, background))
+    at_once = max(1, _TABLE_BYTES // (8 * k << k))
+    for begin in range(0, len(leaves.value), at_once):
+        part = slice(begin, begin + at_once)
+        tables, own = leaves.failing(cuts, part), leaves.value[part]
+        met = leaves.met(sample, tables)
+        shares = _shares(leaves, part, met).reshape(-1, k)
         to_player = np.eye(n_players)[leaves.player[part].ravel()]
-        base += (leaves.met(background, part) == (1 << k) - 1).mean(0) @ own
+        base += (met == (1 << k) - 1).mean(0) @ own
+        first_pattern = np.arange(len(own)) << k
         for first in range(0, len(x), _ROWS):
             rows = slice(first, first + _ROWS)
-            met = leaves.met(x[rows], part)
+            met = leaves.met(places[:, rows], tables)
             output[rows] += (met == (1 << k) - 1) @ own
-            values[rows] += shares[np.arange(len(own)), met].reshape(len(met), -1) @ to_player
+            values[rows] += shares.take(met + first_pattern, 0).reshape(len(met), -1) @ to_player
     return values, output, float(base)
 
 
@@ -144,13 +176,21 @@ def explain(data: DataFrame, leaves: Leaves, background: DataFrame, features: Se
     names = list(features)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                x = batch["x"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
-                values, output, base = attributions(leaves, x, sample, len(names))
-                keys = np.repeat(batch[key].to_numpy(zero_copy_only=False), len(names))
-                yield pa.record_batch([pa.array(keys), pa.array(names * len(x)), pa.array(values.ravel()), pa.array(np.repeat(output, len(names))),
-                                       pa.array(np.full(len(keys), base))], [key, "feature", "attribution", "output", "base_value"])
+        held, size = [], 0
+        for batch in chain(batches, [None]):
+            if batch is not None and len(batch):
+                held.append((batch[key], batch["x"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)))
+                size += len(batch)
+            if size >= _CLIENTS or batch is None and size:
+                values, output, base = attributions(leaves, np.concatenate([x for _, x in held]), sample, len(names))
+                first = 0
+                for keys, x in held:
+                    rows, n = slice(first, first + len(x)), len(x) * len(names)
+                    yield pa.record_batch([keys.take(pa.array(np.repeat(np.arange(len(x)), len(names)))), pa.array(names * len(x)), pa.array(values[rows].ravel()),
+                                           pa.array(np.repeat(output[rows], len(names))), pa.array(np.full(n, base))],
+                                          [key, "feature", "attribution", "output", "base_value"])
+                    first += len(x)
+                held, size = [], 0
 
     return data.select(F.col(key).cast("long"), vector_to_array(vector).alias("x")).mapInArrow(
         each, f"{key} long, feature string, attribution double, output double, base_value double")

@@ -45,3 +45,14 @@ def test_attributions_equal_enumeration_of_all_subsets(spark, data, family):
             assert r.attribution == pytest.approx(value, abs=1e-9)
             assert (r.output, r.base_value) == pytest.approx((worth[c, (0, 1, 2, 3)], worth[c, ()]), abs=1e-9)
         assert got[100 + c, "d"].attribution == 0
+
+
+def test_patterns_of_values_at_and_between_limits():
+    inf = np.inf
+    leaves = tree_shap.Leaves(column=np.array([[0, 1], [0, 0]]), low=np.array([[-inf, 2.0], [1.0, -inf]]), high=np.array([[1.0, 5.0], [3.0, inf]]),
+                              slot=np.array([[0, 1], [0, 0]]), player=np.array([[0, 1], [0, 0]]), value=np.array([1.0, 2.0]))
+    x = np.array([[0.0, 2.0], [1.0, 2.5], [1.5, 5.0], [3.0, 5.5], [4.0, 3.0]])
+    cuts = leaves.cuts(2)
+    places = np.stack([np.searchsorted(c, column, "left") for c, column in zip(cuts, x.T)])
+    # bit 0: first leaf x0 <= 1, second 1 < x0 <= 3; bit 1: first leaf 2 < x1 <= 5, second has no such condition
+    assert leaves.met(places, leaves.failing(cuts, slice(0, 2))).tolist() == [[1, 2], [3, 2], [2, 3], [0, 3], [2, 2]]
