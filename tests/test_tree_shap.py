@@ -56,3 +56,9 @@ def test_patterns_of_values_at_and_between_limits():
     places = np.stack([np.searchsorted(c, column, "left") for c, column in zip(cuts, x.T)])
     # bit 0: first leaf x0 <= 1, second 1 < x0 <= 3; bit 1: first leaf 2 < x1 <= 5, second has no such condition
     assert leaves.met(places, leaves.failing(cuts, slice(0, 2))).tolist() == [[1, 2], [3, 2], [2, 3], [0, 3], [2, 2]]
+
+
+def test_forest_keeps_the_nodes_of_rows_between_levels(data):
+    kept, found_again = tr.fit_random_forest(data, numTrees=5), tr.fit_random_forest(data, numTrees=5, cacheNodeIds=False)
+    assert kept.getCacheNodeIds()
+    assert kept.toDebugString.split("\n")[1:] == found_again.toDebugString.split("\n")[1:]
