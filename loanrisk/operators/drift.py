@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanrisk.operators.ordered import wasserstein_1
+from loanrisk.operators.ordered import counted_wasserstein, wasserstein_1
 from loanrisk.operators.profile import unpivot
 
 REFERENCE, CURRENT = "reference", "current"
@@ -32,8 +32,18 @@ def wasserstein_drift(df: DataFrame, features: Sequence[str], group: str = "popu
     w = wasserstein_1(long, ["feature"], group, "x", REFERENCE, CURRENT)
     scale = (long.where(F.col(group) == REFERENCE).groupBy("feature")
              .agg(F.stddev_pop("x").alias("_sd")))
-    names = df.sparkSession.createDataFrame([(f,) for f in features], "feature string")
-    out = names.join(w, "feature", "left").join(scale, "feature", "left")
+    return _distance_verdicts(w.join(scale, "feature", "left"), features, threshold)
+
+
+def counted_drift(counts: DataFrame, features: Sequence[str], threshold: float = WASSERSTEIN_THRESHOLD) -> DataFrame:
+    """`wasserstein_drift` of features whose values are counted already: a stored table (feature, x, _r, _c), see `counted_wasserstein`."""
+    w = counted_wasserstein(counts, ["feature"]).select("feature", "w1", F.col("ref_std").alias("_sd"))
+    return _distance_verdicts(w, features, threshold)
+
+
+def _distance_verdicts(distances: DataFrame, features: Sequence[str], threshold: float) -> DataFrame:
+    names = distances.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    out = names.join(distances, "feature", "left")
     score = F.col("w1") / F.greatest(F.coalesce(F.col("_sd"), F.lit(0.0)), F.lit(MIN_SCALE))
     return out.select("feature", "w1", score.alias("score"),
                       F.coalesce(score >= threshold, F.lit(False)).alias("drifted"))

@@ -268,14 +268,14 @@ def run_feature_table_drift(spark: SparkSession, root: str) -> DataFrame:
     """Wasserstein drift of every numeric feature of the wide table, labelled against unlabelled clients.
 
     The serving populations cover 20 features; this measures all of them, so a
-    shift in any history rollup shows before it reaches a model.
+    shift in any history rollup shows before it reaches a model.  Values are
+    counted once, and the counts stored.
     """
     from loanrisk.plans.feature_jobs import run_client_feature_table
-    from loanrisk.plans.selection_jobs import feature_names, feature_value
+    from loanrisk.plans.selection_jobs import feature_counts, feature_names
 
     table = run_client_feature_table(spark, root)
     names = feature_names(table)
-    population = F.when(F.col("TARGET").isNotNull(), dr.REFERENCE).otherwise(dr.CURRENT)
-    wide = table.select(population.alias("population"),
-                        *[feature_value(n).alias(n) for n in names])
-    return dr.wasserstein_drift(wide, names)
+    path = shared_dir(spark, "feature_counts")
+    feature_counts(table, names).write.parquet(path)
+    return dr.counted_drift(spark.read.parquet(path), names)

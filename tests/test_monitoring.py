@@ -5,6 +5,7 @@ from helpers import assert_rows_equal
 from loanrisk.operators import drift as dr
 from loanrisk.operators import logs as lg
 from loanrisk.plans import monitoring_jobs as mj
+from loanrisk.plans import selection_jobs as sj
 
 
 @pytest.mark.parametrize("job, sql", [
@@ -110,3 +111,19 @@ def test_feature_table_drift_covers_every_feature(spark, data_root):
             assert r["drifted"] is False
         else:
             assert r["score"] >= 0 and r["drifted"] == (r["score"] >= dr.WASSERSTEIN_THRESHOLD)
+
+
+def test_counted_features_drift_like_their_values(spark):
+    shares = [m for m in sj.MAP_COLUMNS if m != "FEATURES"]
+    rows = [(i, float(i % 2) if i < 12 else None, {"a": float(i % 5), "b": None if i % 3 else i / 7} | ({"c": -1.5} if i > 14 else {}),
+             None if i % 4 == 0 else {"x": 0.25 * (i % 3), "y": None} | ({"z": 1.0} if i == 13 else {})) for i in range(20)]
+    table = spark.createDataFrame(rows, "SK_ID_CURR long, TARGET double, FEATURES map<string,double>, held map<string,double>")
+    table = table.select("SK_ID_CURR", "TARGET", "FEATURES", *[(F.col("held") if m == shares[0] else F.lit(None).cast("map<string,double>")).alias(m) for m in shares])
+    names = sj.feature_names(table)
+    assert names == ["a", "b", "c", *(f"{shares[0]}.{k}" for k in "xyz")]
+    side = F.when(F.col("TARGET").isNotNull(), dr.REFERENCE).otherwise(dr.CURRENT).alias("population")
+    want = {r.feature: r for r in dr.wasserstein_drift(table.select(side, *[sj.feature_value(n).alias(n) for n in names]), names).collect()}
+    got = {r.feature: r for r in dr.counted_drift(sj.feature_counts(table, names), names).collect()}
+    assert got.keys() == want.keys() == set(names)
+    for n in names:
+        assert (got[n].w1, got[n].score) == (pytest.approx(want[n].w1), pytest.approx(want[n].score)) and got[n].drifted == want[n].drifted
